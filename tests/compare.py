@@ -62,3 +62,24 @@ def assert_same_rows(df, con, sql: str, digits: int = 6) -> None:
         f"{sum(missing.values())} missing, e.g. {list(missing)[:3]}; "
         f"{sum(extra.values())} extra, e.g. {list(extra)[:3]}"
     )
+
+
+def _by_tie_group(rows: Counter, key_idx: list[int]) -> dict:
+    groups: dict = {}
+    for row, n in rows.items():
+        groups.setdefault(tuple(row[i] for i in key_idx), []).extend([row] * n)
+    return {
+        k: tuple(tuple(sorted(col, key=repr)) for col in zip(*members)) for k, members in groups.items()
+    }
+
+
+def assert_same_up_to_ties(df, con, sql: str, tie_key: list[str], digits: int = 6) -> None:
+    """Like assert_same_rows, but rows sharing ``tie_key`` are compared column by column
+    as multisets, for results where the pairing of values among tied rows is arbitrary."""
+    cols = [c.lower() for c in df.columns]
+    assert cols == [c.lower() for c in con.sql(sql).columns]
+    idx = [cols.index(k) for k in tie_key]
+    got = _by_tie_group(rows_of_spark(df, digits), idx)
+    want = _by_tie_group(rows_of_duck(con, sql, digits), idx)
+    bad = [k for k in set(got) | set(want) if got.get(k) != want.get(k)]
+    assert not bad, f"{len(bad)} tie groups differ, e.g. {[(k, got.get(k), want.get(k)) for k in bad[:2]]}"
