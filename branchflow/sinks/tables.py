@@ -52,8 +52,18 @@ def insert_partition(df: DataFrame, table: str, partition: dict[str, str], overw
 
 
 def overwrite_partitions(df: DataFrame, table: str) -> None:
-    """Replace only the partitions present in ``df`` (dynamic partition overwrite)."""
-    df.write.option("partitionOverwriteMode", "dynamic").insertInto(table, overwrite=True)
+    """Replace only the partitions present in ``df`` (dynamic partition overwrite).
+
+    ``df`` holds the table's columns in table order, partition columns last.
+    """
+    spark = df.sparkSession
+    key = "spark.sql.sources.partitionOverwriteMode"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, "dynamic")
+    try:
+        df.write.insertInto(table, overwrite=True)
+    finally:
+        spark.conf.set(key, previous)
 
 
 def create_table_as(
