@@ -42,6 +42,16 @@ def join_keys(
     return joined.drop(*[f"_right_{k}" for k in keys])
 
 
+def broadcast_if_small(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
+    """Mark ``df`` for broadcast only when a count proves it small.
+
+    The count runs once, on a side that is expected to be a lookup table;
+    beyond ``max_rows`` the join is left to Spark (sort-merge, or a broadcast
+    that adaptive execution chooses from runtime sizes).
+    """
+    return F.broadcast(df) if df.count() <= max_rows else df
+
+
 def distinct_rows(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
     """Whole-row (or per-column-set) duplicates removed; NULLs compare equal."""
     return df.dropDuplicates(list(cols)) if cols else df.distinct()

@@ -36,12 +36,12 @@ def _norm(value, digits: int):
         return value.isoformat()
     if isinstance(value, (bytes, bytearray, memoryview)):
         return bytes(value)
+    if hasattr(value, "asDict"):
+        value = value.asDict()
     if isinstance(value, dict):
         return tuple(sorted((k, _norm(v, digits)) for k, v in value.items()))
     if isinstance(value, (list, tuple, np.ndarray)):
         return tuple(_norm(v, digits) for v in value)
-    if hasattr(value, "asDict"):
-        return tuple(_norm(v, digits) for v in value)
     return value
 
 
