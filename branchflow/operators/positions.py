@@ -37,54 +37,59 @@ def prefix_sums(
     order: Sequence[Column],
     weights: dict[str, Column],
     slices: int | None = None,
+    kinds: dict[str, str] | None = None,
 ) -> DataFrame:
-    """Add ``<name>`` = sum of the weight over earlier rows of the same group.
-
-    ``order`` is a list of sort expressions (``F.col(c).asc_nulls_first()`` etc.).
-    Rows tied on the whole order are placed in an arbitrary but fixed sequence,
-    so pass an order that is unique within a group when positions must be exact.
-    Weights must not be NULL (use ``coalesce``).
+    """Add ``<name>`` = aggregate of the weight over earlier rows of the same group.
+
+    The aggregate is a sum (default; weights must not be NULL, use ``coalesce``)
+    or, where ``kinds[name] == "max"``, a running maximum over earlier rows
+    (NULL when there is none). ``order`` is a list of sort expressions
+    (``F.col(c).asc_nulls_first()`` etc.). Rows tied on the whole order are
+    placed in an arbitrary but fixed sequence, so pass an order that is unique
+    within a group when positions must be exact.
     """
     spark = df.sparkSession
     work_root(spark)
+    kinds = kinds or {}
     n_slices = slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
     weight_cols = {f"_w_{name}": w for name, w in weights.items()}
+    kind_of = {f"_w_{name}": kinds.get(name, "sum") for name in weights}
+    agg = {"sum": F.sum, "max": F.max}
     sliced = (
         df.select("*", *[w.alias(c) for c, w in weight_cols.items()])
         .repartitionByRange(n_slices, *[F.col(c) for c in by], *order)
         .withColumn(SLICE, F.spark_partition_id())
     )
-    within = Window.partitionBy(*by, SLICE).orderBy(*order)
+    within = Window.partitionBy(*by, SLICE).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     whole_slice = Window.partitionBy(*by, SLICE)
     for c in weight_cols:
-        sliced = sliced.withColumn(
-            f"{c}_local",
-            F.coalesce(F.sum(c).over(within.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
-        ).withColumn(f"{c}_slice", F.sum(c).over(whole_slice))
+        local = agg[kind_of[c]](c).over(within)
+        if kind_of[c] == "sum":
+            local = F.coalesce(local, F.lit(0))
+        sliced = sliced.withColumn(f"{c}_local", local).withColumn(f"{c}_slice", agg[kind_of[c]](c).over(whole_slice))
     sliced = sliced.checkpoint(eager=True)
 
     totals = sliced.groupBy(*by, SLICE).agg(*[F.first(f"{c}_slice").alias(f"{c}_slice") for c in weight_cols])
     earlier = Window.partitionBy(*by).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
-        *by,
-        SLICE,
-        *[F.sum(f"{c}_slice").over(earlier).alias(f"{c}_offset") for c in weight_cols],
-    ).where(F.col(f"{next(iter(weight_cols))}_offset").isNotNull())
-    offsets = offsets.select(*[F.col(c).alias(f"_o_{c}") for c in by], F.col(SLICE).alias("_o_slice"),
-                             *[f"{c}_offset" for c in weight_cols])
+        *[F.col(c).alias(f"_o_{c}") for c in by],
+        F.col(SLICE).alias("_o_slice"),
+        F.count(F.lit(1)).over(earlier).alias("_earlier_slices"),
+        *[agg[kind_of[c]](f"{c}_slice").over(earlier).alias(f"{c}_offset") for c in weight_cols],
+    ).where(F.col("_earlier_slices") > 0)
 
     on = reduce(
         lambda a, b: a & b,
         [sliced[c].eqNullSafe(offsets[f"_o_{c}"]) for c in by] + [sliced[SLICE] == offsets["_o_slice"]],
     )
     joined = sliced.join(F.broadcast(offsets), on, "left")
-    return joined.select(
-        *df.columns,
-        *[
-            (F.col(f"{c}_local") + F.coalesce(F.col(f"{c}_offset"), F.lit(0))).alias(name)
-            for name, c in zip(weights, weight_cols)
-        ],
-    )
+
+    def combined(c: str) -> Column:
+        if kind_of[c] == "max":
+            return F.greatest(F.col(f"{c}_local"), F.col(f"{c}_offset"))
+        return F.col(f"{c}_local") + F.coalesce(F.col(f"{c}_offset"), F.lit(0))
+
+    return joined.select(*df.columns, *[combined(c).alias(name) for name, c in zip(weights, weight_cols)])
 
 
 def row_positions(df: DataFrame, by: Sequence[str], order: Sequence[Column], name: str = "_pos") -> DataFrame:

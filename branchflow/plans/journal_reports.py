@@ -17,12 +17,16 @@ from branchflow.sources.tables import read_table
 
 DEFAULT_DAY = "20190120"
 
-# SQL pieces shared by the statements below: a parsed transaction time, and a
-# customer that is neither NULL nor ''.
-PARSED_TIME_SQL = (
-    "CASE WHEN regexp_matches(trim(modified_time), '^\\d{4}-\\d{2}-\\d{2} \\d{2}:\\d{2}:\\d{2}(\\.\\d+)?$') "
-    "THEN try_strptime(substr(trim(modified_time), 1, 19), '%Y-%m-%d %H:%M:%S') END"
-)
+
+def parsed_time_sql(col: str) -> str:
+    """SQL for a text column read as a whole-second timestamp (NULL when malformed)."""
+    return (
+        f"CASE WHEN regexp_matches(trim({col}), '^\\d{{4}}-\\d{{2}}-\\d{{2}} \\d{{2}}:\\d{{2}}:\\d{{2}}(\\.\\d+)?$') "
+        f"THEN try_strptime(substr(trim({col}), 1, 19), '%Y-%m-%d %H:%M:%S') END"
+    )
+
+
+PARSED_TIME_SQL = parsed_time_sql("modified_time")
 
 SERVICE_DURATION_REPORT_SQL = f"""
 SELECT branch_id, teller_id, customer_no,
