@@ -38,6 +38,33 @@ def stream_envelopes(
     return df.where(F.col("topic") == F.lit(topic)) if topic else df
 
 
+def mirror_to_folder_topic(envelopes: DataFrame, path: str, max_records_per_file: int) -> None:
+    """Copy topic records unchanged into a folder topic of bounded files.
+
+    Each file holds at most ``max_records_per_file`` records (sorted by topic,
+    partition and offset inside each writing task), so a file stream reading
+    one file per trigger takes at most that many records of any partition per
+    batch. Sorting keeps each file's topic range narrow, so a topic filter
+    skips most row groups.
+    """
+    (
+        envelopes.sortWithinPartitions("topic", "partition", "offset")
+        .write.option("maxRecordsPerFile", str(max_records_per_file))
+        .parquet(path)
+    )
+
+
+def stream_folder_topic(
+    spark: SparkSession, path: str, topic: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """A folder topic written by :func:`mirror_to_folder_topic` as a stream."""
+    reader = spark.readStream.schema(ENVELOPE_SCHEMA).format("parquet")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    df = reader.load(path)
+    return df.where(F.col("topic") == F.lit(topic)) if topic else df
+
+
 def read_topics(
     spark: SparkSession,
     bootstrap_servers: str,
