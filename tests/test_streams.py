@@ -46,3 +46,44 @@ def test_paced_ingest_bounds_batches(spark, odd, duck_odd):
     got = {r.partition: r.total for r in out.groupBy("partition").agg(F.sum("records").alias("total")).collect()}
     want = dict(duck_odd.sql("SELECT partition, count(*) FROM envelopes WHERE topic = 'cash_plan' GROUP BY 1").fetchall())
     assert got == want
+
+
+def test_landing_survives_a_crash_between_write_and_commit(spark, odd, duck_odd, tmp_path):
+    from branchflow.session import ensure_database, run_table_name
+    from branchflow.sources.topics import mirror_to_folder_topic, read_envelopes, stream_folder_topic
+    from branchflow.streaming import ingest
+
+    ensure_database(spark)
+    topic = str(tmp_path / "topic")
+    # Small files so the backlog arrives in several batches, one file per batch.
+    mirror_to_folder_topic(read_envelopes(spark, odd), topic, 200)
+    landing, quarantine = run_table_name("crash_landed"), run_table_name("crash_quarantine")
+    ingest.create_landing_tables(spark, landing, quarantine, str(tmp_path / "tables"))
+    checkpoint = str(tmp_path / "checkpoint")
+    calls = {"n": 0}
+
+    def crash_after_second_write(batch, accepted, batch_id):
+        calls["n"] += 1
+        if calls["n"] == 2:
+            raise RuntimeError("stopped after the write, before the commit")
+
+    stream = stream_folder_topic(spark, topic, "cash_plan", max_files_per_trigger=1)
+    with pytest.raises(Exception):
+        ingest.cash_plans_to_table(stream, landing, quarantine, checkpoint, after_batch=crash_after_second_write)
+    landed_before = spark.table(landing).count()
+    assert landed_before > 0
+    stream = stream_folder_topic(spark, topic, "cash_plan", max_files_per_trigger=1)
+    ingest.cash_plans_to_table(stream, landing, quarantine, checkpoint)
+    assert_same_rows(spark.table(landing).select(*ingest.LANDED_COLUMNS), duck_odd, st.CASH_PLAN_LANDED_SQL)
+
+
+def test_keyed_store_replay_changes_nothing(spark, tmp_path):
+    from branchflow.sinks import keyed
+
+    rows = spark.createDataFrame([("a", 1, "x"), ("a", 2, "y"), ("b", 1, None)], "k string, o int, v string")
+    store = str(tmp_path / "store")
+    keyed.upsert(rows, store, ["k"], [F.col("o")], batch_id=0)
+    first = sorted(map(tuple, keyed.current(spark, store, ["k"]).select("k", "v").collect()), key=repr)
+    keyed.upsert(rows, store, ["k"], [F.col("o")], batch_id=0)
+    assert sorted(map(tuple, keyed.current(spark, store, ["k"]).select("k", "v").collect()), key=repr) == first
+    assert first == [("a", "y"), ("b", None)]
