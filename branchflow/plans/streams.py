@@ -157,6 +157,8 @@ def _landing(spark: SparkSession, name: str) -> tuple[str, str, str]:
 
 
 def _landed(spark: SparkSession, landing: str) -> DataFrame:
+    # The stream wrote through its own session; drop this session's cached file listing.
+    spark.catalog.refreshTable(landing)
     return spark.table(landing).select(*ingest.LANDED_COLUMNS)
 
 
@@ -296,6 +298,7 @@ def org_level_stream_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
         + f") USING parquet PARTITIONED BY (day) LOCATION '{folder}/table'"
     )
     ingest.org_levels_to_table(_stream(spark, data_dir, "org_level"), table, f"{folder}/checkpoint")
+    spark.catalog.refreshTable(table)
     return spark.table(table).select("partition", "offset", "branch_id", "branch_name", "adm_branch_id", "day")
 
 

@@ -70,10 +70,12 @@ def test_landing_survives_a_crash_between_write_and_commit(spark, odd, duck_odd,
     stream = stream_folder_topic(spark, topic, "cash_plan", max_files_per_trigger=1)
     with pytest.raises(Exception):
         ingest.cash_plans_to_table(stream, landing, quarantine, checkpoint, after_batch=crash_after_second_write)
+    spark.catalog.refreshTable(landing)
     landed_before = spark.table(landing).count()
     assert landed_before > 0
     stream = stream_folder_topic(spark, topic, "cash_plan", max_files_per_trigger=1)
     ingest.cash_plans_to_table(stream, landing, quarantine, checkpoint)
+    spark.catalog.refreshTable(landing)
     assert_same_rows(spark.table(landing).select(*ingest.LANDED_COLUMNS), duck_odd, st.CASH_PLAN_LANDED_SQL)
 
 
