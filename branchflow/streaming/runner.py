@@ -45,6 +45,14 @@ def run(writer: DataStreamWriter, trigger: str | None = None) -> StreamingQuery:
     return query
 
 
+def preview(stream: DataFrame, mode: str = "append", rows: int = 20, trigger: str | None = None) -> StreamingQuery:
+    """Print each batch's result to the driver's console (for inspection, not for data)."""
+    return run(
+        stream.writeStream.outputMode(mode).format("console").option("numRows", str(rows)).option("truncate", "false"),
+        trigger,
+    )
+
+
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     """Append one micro-batch's rows under ``batch_id=<n>/attempt=<id>`` (nothing is overwritten).
 
