@@ -180,7 +180,7 @@ def cash_plan_ingest_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
     landing, quarantine, folder = _landing(spark, "cash_plan_restart")
     topic = f"{folder}/topic"
-    mirror_to_folder_topic(_topic_dump(spark, data_dir), topic, PACED_RECORDS_PER_PARTITION)
+    mirror_to_folder_topic(_topic_dump(spark, data_dir, "cash_plan"), topic, PACED_RECORDS_PER_PARTITION)
     checkpoint = f"{folder}/checkpoint"
 
     def writer():
@@ -200,10 +200,10 @@ def cash_plan_ingest_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     return _landed(spark, landing)
 
 
-def _topic_dump(spark: SparkSession, data_dir: str) -> DataFrame:
+def _topic_dump(spark: SparkSession, data_dir: str, topic: str) -> DataFrame:
     from branchflow.sources.topics import read_envelopes
 
-    return read_envelopes(spark, data_dir)
+    return read_envelopes(spark, data_dir, topic)
 
 
 def cash_plan_paced_ingest(spark: SparkSession, data_dir: str, trigger: str = "5 seconds") -> DataFrame:
@@ -214,7 +214,7 @@ def cash_plan_paced_ingest(spark: SparkSession, data_dir: str, trigger: str = "5
     """
     landing, quarantine, folder = _landing(spark, "cash_plan_paced")
     topic = f"{folder}/topic"
-    mirror_to_folder_topic(_topic_dump(spark, data_dir), topic, PACED_RECORDS_PER_PARTITION)
+    mirror_to_folder_topic(_topic_dump(spark, data_dir, "cash_plan"), topic, PACED_RECORDS_PER_PARTITION)
     counts = f"{folder}/batch_counts"
     stream = stream_folder_topic(spark, topic, "cash_plan", max_files_per_trigger=1)
     ingest.cash_plans_to_table(stream, landing, quarantine, f"{folder}/checkpoint", trigger,
