@@ -6,7 +6,8 @@ data. The functions here compute the same quantities (row numbers, ranks,
 running and framed sums, neighbouring values) without that bottleneck:
 
 1. Rows are range-partitioned on (group, order). The range partitioner samples
-   the keys, so a hot group is cut into many contiguous slices, one per task.
+   the keys, so a hot group is cut into many contiguous slices, one per task
+   (adaptive execution may merge small neighbouring slices).
 2. Inside each (group, slice) a window computes the local exclusive prefix sum
    and the slice total; a slice holds at most one task's share of rows.
 3. Only the first group of a slice can have started in an earlier slice, so the
@@ -51,15 +52,15 @@ def prefix_sums(
     spark = df.sparkSession
     work_root(spark)
     kinds = kinds or {}
-    n_slices = slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
     weight_cols = {f"_w_{name}": w for name, w in weights.items()}
     kind_of = {f"_w_{name}": kinds.get(name, "sum") for name in weights}
     agg = {"sum": F.sum, "max": F.max}
-    sliced = (
-        df.select("*", *[w.alias(c) for c, w in weight_cols.items()])
-        .repartitionByRange(n_slices, *[F.col(c) for c in by], *order)
-        .withColumn(SLICE, F.spark_partition_id())
-    )
+    keys = [*[F.col(c) for c in by], *order]
+    weighted = df.select("*", *[w.alias(c) for c, w in weight_cols.items()])
+    # Without a fixed count, adaptive execution may merge neighbouring ranges into
+    # one task; a merged slice is still one contiguous key range.
+    ranged = weighted.repartitionByRange(slices, *keys) if slices else weighted.repartitionByRange(*keys)
+    sliced = ranged.withColumn(SLICE, F.spark_partition_id())
     within = Window.partitionBy(*by, SLICE).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     whole_slice = Window.partitionBy(*by, SLICE)
     for c in weight_cols:
