@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from branchflow.functions.text import present
 from branchflow.operators import journal as ops
 from branchflow.operators import reports
-from branchflow.operators.relational import cluster_rows, distinct_rows, sample_rows
+from branchflow.operators.relational import distinct_rows, sample_rows
 from branchflow.plans.journal_reports import PARSED_TIME_SQL, SERVICE_DURATION_ALL_DAYS_SQL
 from branchflow.session import ensure_database, run_folder, run_table_name, use_utc
 from branchflow.sinks import keyed
@@ -166,11 +166,20 @@ def journal_sample(spark: SparkSession, data_dir: str, fraction: float = 0.01, s
 
 
 def journal_cluster_by_branch(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
-    """The journal rewritten so each branch sits in one file, sorted by time inside it."""
+    """The journal rewritten with one partition folder per branch, sorted by time inside it.
+
+    Rows are range-partitioned on (branch, time) and sorted within each task, then
+    written partitioned by branch: a branch lookup reads only its folder, and a
+    very large branch is written by many tasks as files covering disjoint time
+    ranges, each sorted, instead of by a single task.
+    """
     path = path or run_folder(spark, "journal_by_branch")
     rows = _journal(spark, data_dir).select("journal_id", "branch_id", "modified_time", "day")
-    cluster_rows(rows, ["branch_id"], ["branch_id", "modified_time"]).write.parquet(path)
-    return spark.read.parquet(path)
+    clustered = rows.repartitionByRange("branch_id", "modified_time").sortWithinPartitions("branch_id", "modified_time")
+    clustered.write.partitionBy("branch_id").parquet(path)
+    # Branch ids are text with leading zeros: read the folder names back as strings.
+    written = spark.read.schema("journal_id bigint, modified_time string, day string, branch_id string").parquet(path)
+    return written.select("journal_id", "branch_id", "modified_time", "day")
 
 
 ROUTES = {"I": "inserts", "U": "corrections", "D": "deletes"}

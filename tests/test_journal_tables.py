@@ -95,16 +95,20 @@ def test_sample_is_reproducible_and_sized(spark):
     assert first.exceptAll(source).count() == 0
 
 
-def test_cluster_layout_keeps_each_branch_in_one_sorted_file(spark, odd):
+def test_cluster_layout_keeps_each_branch_in_one_sorted_folder(spark, odd):
     out = jt.journal_cluster_by_branch(spark, odd)
-    files = out.select("branch_id", F.input_file_name().alias("f")).groupBy("branch_id").agg(
-        F.count_distinct("f").alias("files")
-    )
-    assert files.where("files > 1").count() == 0
-    for row in out.select(F.input_file_name().alias("f")).distinct().collect():
-        part = out.sparkSession.read.parquet(row.f).collect()
-        keys = [(r.branch_id or "", r.modified_time or "") for r in part]
-        assert keys == sorted(keys)
+    files = out.select("branch_id", F.input_file_name().alias("f")).distinct().collect()
+    for r in files:
+        assert f"branch_id={r.branch_id}/" in r.f
+    by_branch: dict = {}
+    for r in files:
+        part = out.sparkSession.read.parquet(r.f).collect()
+        times = [t.modified_time or "" for t in part]
+        assert times == sorted(times)
+        by_branch.setdefault(r.branch_id, []).append((times[0], times[-1]))
+    for spans in by_branch.values():
+        spans.sort()
+        assert all(a[1] <= b[0] for a, b in zip(spans, spans[1:]))
 
 
 def test_json_payload_round_trips(spark, odd):
