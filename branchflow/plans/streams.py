@@ -17,7 +17,7 @@ from branchflow.functions.records import BSMS_TRANS_FIELDS, ORG_LEVEL_FIELDS, fi
 from branchflow.plans.messages import cash_plan_json_decode_batch
 from branchflow.session import ensure_database, run_folder, run_table_name, use_utc
 from branchflow.sinks import keyed
-from branchflow.sinks.jdbc import read_jdbc
+from branchflow.sinks.jdbc import local_database_url, read_jdbc
 from branchflow.sources.tables import read_table
 from branchflow.sources.topics import mirror_to_folder_topic, stream_envelopes, stream_folder_topic
 from branchflow.streaming import ingest, joins, windows
@@ -255,7 +255,7 @@ def cash_plan_to_jdbc(
     Without a URL an in-memory Derby database inside this JVM is used, which
     only a local session can reach.
     """
-    url = url or "jdbc:derby:memory:branchflow;create=true"
+    url = url or local_database_url(spark)
     table = table or f"CASH_PLAN_{uuid.uuid4().hex[:8].upper()}"
     checkpoint = checkpoint_folder(spark, "cash_plan_jdbc")
     ingest.cash_plans_to_jdbc(_stream(spark, data_dir, "cash_plan"), url, table, checkpoint, properties)
