@@ -15,6 +15,10 @@ running and framed sums, neighbouring values) without that bottleneck:
    from the slice totals and broadcast (its size is bounded by the partition
    count, not by the data) to finish each prefix sum.
 
+Neighbouring values (``lag`` / ``lead``) are taken inside the slice too; only
+rows at the edge of a group piece that continues into another slice look up a
+broadcast table of edge rows, bounded by the number of slices.
+
 The sliced rows are checkpointed once, so the slice number stays the same for
 every consumer and after executor loss.
 """
@@ -39,6 +43,7 @@ def prefix_sums(
     weights: dict[str, Column],
     slices: int | None = None,
     kinds: dict[str, str] | None = None,
+    neighbours: dict[str, tuple[str, int]] | None = None,
 ) -> DataFrame:
     """Add ``<name>`` = aggregate of the weight over earlier rows of the same group.
 
@@ -48,10 +53,20 @@ def prefix_sums(
     (``F.col(c).asc_nulls_first()`` etc.). Rows tied on the whole order are
     placed in an arbitrary but fixed sequence, so pass an order that is unique
     within a group when positions must be exact.
+
+    ``neighbours`` maps an output name to ``(column, k)``: the column's value
+    ``k`` rows later in the group (negative ``k`` = earlier; NULL past the
+    ends), like ``lead`` / ``lag``. Inside a slice it is a local window value;
+    rows near the edge of a group that continues into another slice take it
+    from a broadcast table of the at most ``2 * max|k|`` edge rows of each such
+    slice piece.
     """
     spark = df.sparkSession
     work_root(spark)
     kinds = kinds or {}
+    neighbours = neighbours or {}
+    if neighbours:
+        weights = {**weights, "_nb_pos": F.lit(1)}
     weight_cols = {f"_w_{name}": w for name, w in weights.items()}
     kind_of = {f"_w_{name}": kinds.get(name, "sum") for name in weights}
     agg = {"sum": F.sum, "max": F.max}
@@ -68,6 +83,12 @@ def prefix_sums(
         if kind_of[c] == "sum":
             local = F.coalesce(local, F.lit(0))
         sliced = sliced.withColumn(f"{c}_local", local).withColumn(f"{c}_slice", agg[kind_of[c]](c).over(whole_slice))
+    if neighbours:
+        ordered = Window.partitionBy(*by, SLICE).orderBy(*order)
+        sliced = sliced.withColumn("_nb_count", F.count(F.lit(1)).over(whole_slice))
+        for name, (col, k) in neighbours.items():
+            shifted = F.lead(col, k) if k > 0 else F.lag(col, -k)
+            sliced = sliced.withColumn(f"_nb_local_{name}", shifted.over(ordered))
     sliced = sliced.checkpoint(eager=True)
 
     totals = sliced.groupBy(*by, SLICE).agg(*[F.first(f"{c}_slice").alias(f"{c}_slice") for c in weight_cols])
@@ -90,7 +111,50 @@ def prefix_sums(
             return F.greatest(F.col(f"{c}_local"), F.col(f"{c}_offset"))
         return F.col(f"{c}_local") + F.coalesce(F.col(f"{c}_offset"), F.lit(0))
 
-    return joined.select(*df.columns, *[combined(c).alias(name) for name, c in zip(weights, weight_cols)])
+    out = joined.select(
+        *df.columns,
+        *[combined(c).alias(name) for name, c in zip(weights, weight_cols)],
+        *([F.col("_w__nb_pos_local").alias("_nb_index"), "_nb_count", SLICE,
+           *[f"_nb_local_{n}" for n in neighbours]] if neighbours else []),
+    )
+    if not neighbours:
+        return out
+    return _with_neighbours(out, totals, by, neighbours).select(
+        *df.columns, *[n for n in weights if n != "_nb_pos"], *neighbours
+    )
+
+
+def _with_neighbours(
+    rows: DataFrame, totals: DataFrame, by: Sequence[str], neighbours: dict[str, tuple[str, int]]
+) -> DataFrame:
+    """Finish neighbour values across slice edges (see :func:`prefix_sums`)."""
+    reach = max(abs(k) for _, k in neighbours.values())
+    pieces = Window.partitionBy(*by)
+    spanning = totals.select(*by, SLICE, F.count(F.lit(1)).over(pieces).alias("_pieces")).where("_pieces > 1")
+    spanning = spanning.select(*[F.col(c).alias(f"_s_{c}") for c in by], F.col(SLICE).alias("_s_slice"))
+    on_piece = reduce(
+        lambda a, b: a & b,
+        [rows[c].eqNullSafe(spanning[f"_s_{c}"]) for c in by] + [rows[SLICE] == spanning["_s_slice"]],
+    )
+    value_cols = sorted({col for col, _ in neighbours.values()})
+    edges = rows.join(F.broadcast(spanning), on_piece, "left_semi").where(
+        (F.col("_nb_index") < reach) | (F.col("_nb_index") >= F.col("_nb_count") - reach)
+    ).select(*[F.col(c).alias(f"_e_{c}") for c in by], F.col("_nb_pos").alias("_e_pos"),
+             *[F.col(c).alias(f"_e_v_{c}") for c in value_cols])
+
+    for name, (col, k) in neighbours.items():
+        edge = edges.select(*[F.col(f"_e_{c}").alias(f"_e_{name}_{c}") for c in by],
+                            F.col("_e_pos").alias(f"_e_{name}_pos"), F.col(f"_e_v_{col}").alias(f"_e_{name}_value"))
+        on = reduce(
+            lambda a, b: a & b,
+            [rows[c].eqNullSafe(edge[f"_e_{name}_{c}"]) for c in by]
+            + [(rows["_nb_pos"] + F.lit(k)) == edge[f"_e_{name}_pos"]],
+        )
+        inside = (F.col("_nb_index") + F.lit(k) >= 0) & (F.col("_nb_index") + F.lit(k) < F.col("_nb_count"))
+        rows = rows.join(F.broadcast(edge), on, "left").withColumn(
+            name, F.when(inside, F.col(f"_nb_local_{name}")).otherwise(F.col(f"_e_{name}_value"))
+        ).drop(*edge.columns)
+    return rows
 
 
 def row_positions(df: DataFrame, by: Sequence[str], order: Sequence[Column], name: str = "_pos") -> DataFrame:
@@ -137,38 +201,3 @@ def attach(df: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
 def group_sizes(df: DataFrame, by: Sequence[str], name: str = "_group_rows") -> DataFrame:
     """Rows per group attached to every row (partial aggregation, then a keyed join)."""
     return attach(df, df.groupBy(*by).agg(F.count(F.lit(1)).alias(name)), by)
-
-
-def gather(
-    df: DataFrame,
-    by: Sequence[str],
-    pos: str,
-    values: Sequence[str],
-    offsets: dict[str, int],
-) -> DataFrame:
-    """Add ``<value><suffix>`` = the value at position ``pos + k`` of the same group.
-
-    One shuffle: every row is emitted once as itself and once per offset as a
-    neighbour addressed to position ``pos - k``; grouping on (group, position)
-    pairs each row with its neighbours. Positions are unique within a group, so
-    every key receives at most ``1 + len(offsets)`` rows, however hot the group.
-    """
-    row = "_gather_row"
-    row_type = df.select(F.struct(*df.columns)).schema[0].dataType
-    slots = {(v, suffix): f"{v}{suffix}" for suffix in offsets for v in values}
-
-    def emit(row_col: Column, at: Column, suffix: str | None) -> DataFrame:
-        cells = [
-            (F.col(v) if sfx == suffix else F.lit(None).cast(df.schema[v].dataType)).alias(name)
-            for (v, sfx), name in slots.items()
-        ]
-        return df.select(*by, at.alias(pos), row_col.alias(row), *cells)
-
-    parts = [emit(F.struct(*df.columns), F.col(pos), None)]
-    parts += [emit(F.lit(None).cast(row_type), F.col(pos) - F.lit(k), suffix) for suffix, k in offsets.items()]
-    union = reduce(lambda a, b: a.unionByName(b), parts)
-    grouped = union.groupBy(*by, pos).agg(
-        F.first(row, ignorenulls=True).alias(row),
-        *[F.first(name, ignorenulls=True).alias(name) for name in slots.values()],
-    )
-    return grouped.where(F.col(row).isNotNull()).select(f"{row}.*", *slots.values())
