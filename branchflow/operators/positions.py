@@ -34,6 +34,8 @@ from pyspark.sql import functions as F
 from branchflow.session import work_root
 
 SLICE = "_slice"
+# Largest group (in rows) that one task windows directly; above it, groups are sliced.
+DIRECT_GROUP_LIMIT = 2_000_000
 
 
 def prefix_sums(
@@ -60,11 +62,17 @@ def prefix_sums(
     rows near the edge of a group that continues into another slice take it
     from a broadcast table of the at most ``2 * max|k|`` edge rows of each such
     slice piece.
+
+    When the largest group has at most ``DIRECT_GROUP_LIMIT`` rows (checked with
+    one aggregation) and ``slices`` is not given, the groups are windowed
+    directly, which gives the same result with fewer passes.
     """
-    spark = df.sparkSession
-    work_root(spark)
     kinds = kinds or {}
     neighbours = neighbours or {}
+    if slices is None and _largest_group(df, by) <= DIRECT_GROUP_LIMIT:
+        return _windowed_directly(df, by, order, weights, kinds, neighbours)
+    spark = df.sparkSession
+    work_root(spark)
     if neighbours:
         weights = {**weights, "_nb_pos": F.lit(1)}
     weight_cols = {f"_w_{name}": w for name, w in weights.items()}
@@ -124,6 +132,35 @@ def prefix_sums(
     )
 
 
+def _largest_group(df: DataFrame, by: Sequence[str]) -> int:
+    """Rows in the largest group (partial aggregation; one small result row)."""
+    largest = df.groupBy(*by).agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n")).first()[0]
+    return int(largest or 0)
+
+
+def _windowed_directly(
+    df: DataFrame,
+    by: Sequence[str],
+    order: Sequence[Column],
+    weights: dict[str, Column],
+    kinds: dict[str, str],
+    neighbours: dict[str, tuple[str, int]],
+) -> DataFrame:
+    """The same columns as the sliced path, with one window per group (groups proven small)."""
+    ordered = Window.partitionBy(*by).orderBy(*order)
+    earlier = ordered.rowsBetween(Window.unboundedPreceding, -1)
+    cols = []
+    for name, w in weights.items():
+        if kinds.get(name, "sum") == "max":
+            cols.append(F.max(w).over(earlier).alias(name))
+        else:
+            cols.append(F.coalesce(F.sum(w).over(earlier), F.lit(0)).alias(name))
+    for name, (col, k) in neighbours.items():
+        shifted = F.lead(col, k) if k > 0 else F.lag(col, -k)
+        cols.append(shifted.over(ordered).alias(name))
+    return df.select(*df.columns, *cols)
+
+
 def _with_neighbours(
     rows: DataFrame, totals: DataFrame, by: Sequence[str], neighbours: dict[str, tuple[str, int]]
 ) -> DataFrame:
