@@ -62,3 +62,17 @@ def current(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:
     state = stored.groupBy(*keys).agg(best).select(*keys, "_best.*")
     return state.where(~F.col(DELETED)).drop(DELETED)
 
+
+
+def compact(spark: SparkSession, path: str, keys: Sequence[str], target: str) -> str:
+    """Write the store's resolved state as the first batch of a new store at ``target``.
+
+    Reads then touch one candidate per key instead of every batch written so
+    far; deleted keys are dropped. The old store is left as it is.
+    """
+    stored = read_batches(spark, path)
+    payload = [c for c in stored.columns if c not in (*keys, ORDER, DELETED, BATCH)]
+    best = F.max_by(F.struct(*payload, ORDER, DELETED), F.struct(ORDER, BATCH)).alias("_best")
+    state = stored.groupBy(*keys).agg(best).select(*keys, "_best.*").where(~F.col(DELETED))
+    append_batch(state, target, 0)
+    return target
