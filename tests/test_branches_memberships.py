@@ -31,7 +31,7 @@ def test_matches_sql(spark, folder, job, sql):
 
 
 def test_membership_fixture_totals(spark):
-    # The membership example of the batch programs: 19 orders in three areas.
+    # A small membership table made up for the test: 19 orders in three areas, with known totals.
     rows = [
         ("Shenzhen", "diamond", "diamond1", 25), ("Shenzhen", "diamond", "diamond1", 25),
         ("Beijing", "diamond", "diamond1", 25), ("Beijing", "diamond", "diamond1", 25),
