@@ -114,3 +114,14 @@ def busy_branch_days(journal: DataFrame) -> DataFrame:
         .where(F.col("n") > F.col("avg_n"))
         .select("day", "branch_id", "n", "avg_n")
     )
+
+
+def hourly_load(journal: DataFrame) -> DataFrame:
+    """Rows per (branch, day, hour of the parsed time) and the hour's share of the branch's day."""
+    hours = journal.select("branch_id", "day", F.hour(parse_time("modified_time")).alias("hour")).where(
+        F.col("hour").isNotNull()
+    ).groupBy("branch_id", "day", "hour").agg(F.count(F.lit(1)).alias("n"))
+    totals = hours.groupBy("branch_id", "day").agg(F.sum("n").alias("_day_rows"))
+    return join_keys(hours, totals, ["branch_id", "day"]).select(
+        "branch_id", "day", "hour", "n", (F.col("n") / F.col("_day_rows")).alias("share")
+    )

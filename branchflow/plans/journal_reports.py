@@ -152,3 +152,19 @@ def appraisal_bands(spark: SparkSession, data_dir: str) -> DataFrame:
 def busy_branch_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Branch days busier than the day's average active branch."""
     return reports.busy_branch_days(_journal(spark, data_dir))
+
+
+BRANCH_HOURLY_LOAD_SQL = f"""
+WITH h AS (SELECT branch_id, day, CAST(hour(t) AS INT) AS hour, count(*) AS n
+           FROM (SELECT *, {PARSED_TIME_SQL} AS t FROM journal) WHERE t IS NOT NULL GROUP BY ALL)
+SELECT branch_id, day, hour, n, n / sum(n) OVER (PARTITION BY branch_id, day) AS share FROM h
+"""
+
+
+def branch_hourly_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transactions per branch, landing day and hour of day, with the hour's share of the branch's day.
+
+    Counts come from one aggregation; the per-day totals are a second, smaller
+    aggregation joined back, so no branch's rows meet in one task.
+    """
+    return reports.hourly_load(_journal(spark, data_dir))
