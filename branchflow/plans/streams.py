@@ -192,7 +192,8 @@ def cash_plan_ingest_restart(spark: SparkSession, data_dir: str) -> DataFrame:
         return stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
 
     first = writer().trigger(processingTime="1 second").start()
-    while first.isActive and not any(p["numInputRows"] > 0 for p in first.recentProgress):
+    deadline = time.monotonic() + 120
+    while first.isActive and not first.recentProgress and time.monotonic() < deadline:
         time.sleep(0.2)
     first.stop()
     run(writer())
