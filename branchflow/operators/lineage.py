@@ -34,13 +34,18 @@ def events(event_log: DataFrame) -> DataFrame:
     return parsed.where(F.col("e.Event").isNotNull()).select("app_id", "line_no", "line", "e.*")
 
 
+def has_error(ev_error: str = "errorMessage"):
+    """An end event failed when it carries a non-empty errorMessage (Spark writes "" on success)."""
+    return F.coalesce(F.col(ev_error) != F.lit(""), F.lit(False))
+
+
 def successful_executions(ev: DataFrame) -> DataFrame:
     """(app_id, executionId, start line) of executions with an end event without errorMessage."""
     starts = ev.where(F.col("Event") == SQL_START).select("app_id", "executionId", "line").dropDuplicates(
         ["app_id", "executionId"]
     )
     ends = ev.where(F.col("Event") == SQL_END).groupBy("app_id", "executionId").agg(
-        F.max(F.col("errorMessage").isNotNull().cast("int")).alias("_failed")
+        F.max(has_error().cast("int")).alias("_failed")
     )
     return starts.join(ends.where(F.col("_failed") == 0), ["app_id", "executionId"], "left_semi")
 
@@ -57,7 +62,7 @@ def table_lineage(event_log: DataFrame) -> DataFrame:
     )
     outputs = inserts.select(
         "app_id", "executionId", F.lit("output").alias("role"),
-        F.element_at(F.regexp_extract_all("_simple", F.lit(CATALOG_NAME), 0), -1).alias("_name"),
+        F.try_element_at(F.regexp_extract_all("_simple", F.lit(CATALOG_NAME), 0), F.lit(-1)).alias("_name"),
     ).where(F.col("_name").isNotNull()).select(
         "app_id", "executionId", "role",
         F.regexp_replace("_name", CATALOG_NAME, "$1.$2").alias("table_name"),
@@ -77,7 +82,7 @@ def run_history(event_log: DataFrame) -> DataFrame:
     starts = ev.where(F.col("Event") == SQL_START).select("app_id", "executionId")
     ends = ev.where(F.col("Event") == SQL_END).select("app_id", "executionId", "errorMessage")
     queries = starts.groupBy("app_id").agg(F.count(F.lit(1)).alias("queries"))
-    failed = ends.groupBy("app_id").agg(F.count("errorMessage").alias("failed"))
+    failed = ends.groupBy("app_id").agg(F.count(F.when(has_error(), F.lit(1))).alias("failed"))
     unfinished = starts.join(ends.select("app_id", "executionId").distinct(), ["app_id", "executionId"], "left_anti")
     unfinished = unfinished.groupBy("app_id").agg(F.count(F.lit(1)).alias("unfinished"))
     out = apps.join(ended, "app_id", "left").join(queries, "app_id", "left").join(failed, "app_id", "left").join(

@@ -19,7 +19,7 @@ _DONE_SQL = f"""
 WITH ev AS ({_EVENTS_SQL}),
 starts AS (SELECT app_id, execution_id, any_value(line) AS line FROM ev
            WHERE event = 'org.apache.spark.sql.execution.ui.SparkListenerSQLExecutionStart' GROUP BY ALL),
-ends AS (SELECT app_id, execution_id, max(CASE WHEN error_message IS NOT NULL THEN 1 ELSE 0 END) AS failed
+ends AS (SELECT app_id, execution_id, max(CASE WHEN coalesce(error_message, '') <> '' THEN 1 ELSE 0 END) AS failed
          FROM ev WHERE event = 'org.apache.spark.sql.execution.ui.SparkListenerSQLExecutionEnd' GROUP BY ALL)
 SELECT s.* FROM starts s JOIN ends e USING (app_id, execution_id) WHERE e.failed = 0
 """
@@ -50,7 +50,7 @@ e AS (SELECT app_id, execution_id, error_message FROM ev
       WHERE event = 'org.apache.spark.sql.execution.ui.SparkListenerSQLExecutionEnd')
 SELECT a.app_id, a.app_name, make_timestamp(a.started * 1000) AS started, make_timestamp(d.ended * 1000) AS ended,
        (SELECT count(*) FROM s WHERE s.app_id = a.app_id) AS queries,
-       (SELECT count(error_message) FROM e WHERE e.app_id = a.app_id) AS failed,
+       (SELECT count(*) FROM e WHERE e.app_id = a.app_id AND coalesce(error_message, '') <> '') AS failed,
        (SELECT count(*) FROM s WHERE s.app_id = a.app_id AND NOT EXISTS (
           SELECT 1 FROM e WHERE e.app_id = s.app_id AND e.execution_id = s.execution_id)) AS unfinished
 FROM apps a LEFT JOIN ended d USING (app_id)
