@@ -38,10 +38,11 @@ SELECT * FROM org_levels WHERE branch_id IN (SELECT branch_id FROM journal WHERE
 """
 
 BRANCH_DAY_GRID_SQL = """
-WITH b AS (SELECT DISTINCT branch_id FROM org_levels), d AS (SELECT DISTINCT day FROM journal),
+WITH g AS (SELECT branch_id, unnest((SELECT list(DISTINCT day) FROM journal)) AS day
+           FROM (SELECT DISTINCT branch_id FROM org_levels)),
      c AS (SELECT branch_id, day, count(*) AS n FROM journal GROUP BY ALL)
-SELECT b.branch_id, d.day, coalesce(c.n, 0) AS n
-FROM b CROSS JOIN d LEFT JOIN c ON c.branch_id = b.branch_id AND c.day = d.day
+SELECT g.branch_id, g.day, coalesce(c.n, 0) AS n
+FROM g LEFT JOIN c ON c.branch_id = g.branch_id AND c.day = g.day
 """
 
 BRANCH_DAY_SHARE_SQL = """
