@@ -223,16 +223,19 @@ def cash_plan_paced_ingest(spark: SparkSession, data_dir: str, trigger: str = "5
     return read_batches(spark, counts).select(F.col("batch_id").cast("bigint"), "partition", "records")
 
 
-def cash_plan_offset_ledger(spark: SparkSession, data_dir: str, ledger: str | None = None) -> DataFrame:
+def cash_plan_offset_ledger(
+    spark: SparkSession, data_dir: str, ledger: str | None = None, stream: DataFrame | None = None
+) -> DataFrame:
     """Landed cash plans with a per-partition ledger of the next offset to read.
 
     The ledger is written after each batch's records; on start, each partition
-    is read from its ledger offset (0 when it has none).
+    is read from its ledger offset (0 when it has none). ``stream`` replaces the
+    topic folder of ``data_dir`` as the source.
     """
     landing, quarantine, folder = _landing(spark, "cash_plan_ledger")
     ledger = ledger or f"{folder}/ledger"
     saved = _read_ledger(spark, ledger)
-    stream = ingest.resume_from_ledger(_stream(spark, data_dir, "cash_plan"), saved)
+    stream = ingest.resume_from_ledger(stream if stream is not None else _stream(spark, data_dir, "cash_plan"), saved)
     ingest.cash_plans_to_table(stream, landing, quarantine, f"{folder}/checkpoint",
                                after_batch=ingest.ledger_writer(ledger))
     return keyed.current(spark, ledger, ["topic", "partition"]).select(
@@ -241,9 +244,12 @@ def cash_plan_offset_ledger(spark: SparkSession, data_dir: str, ledger: str | No
 
 
 def _read_ledger(spark: SparkSession, path: str) -> DataFrame | None:
+    """The saved next offsets, or None before the first batch has written any."""
+    from pyspark.errors import AnalysisException
+
     try:
         return keyed.current(spark, path, ["topic", "partition"]).select("topic", "partition", "next_offset")
-    except Exception:
+    except AnalysisException:
         return None
 
 

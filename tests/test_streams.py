@@ -103,3 +103,40 @@ def test_compacted_store_reads_the_same(spark, tmp_path):
     before = sorted(map(tuple, keyed.current(spark, store, ["k"]).select("k", "v").collect()))
     after = sorted(map(tuple, keyed.current(spark, target, ["k"]).select("k", "v").collect()))
     assert before == after == [("a", "x2"), ("b", "y")]
+
+
+def test_new_consumer_resumes_from_the_ledger(spark, tmp_path):
+    import datetime as dt
+
+    from branchflow.functions.records import ENVELOPE_SCHEMA
+    from branchflow.sources.topics import stream_folder_topic
+
+    def records(partition, offsets):
+        # Made-up cash-plan messages, one per offset.
+        at = dt.datetime(2019, 1, 20, tzinfo=dt.timezone.utc)
+        return [(None, f"{partition}-{o},m,d, CNY, 1, 2, t, 3, 4".encode(), "cash_plan", partition, o, at, 0)
+                for o in offsets]
+
+    topic = str(tmp_path / "topic")
+    spark.createDataFrame(records(0, range(10)) + records(1, range(5)), ENVELOPE_SCHEMA).coalesce(1) \
+        .write.mode("append").parquet(topic)
+    ledger = str(tmp_path / "ledger")
+    first = st.cash_plan_offset_ledger(spark, "unused", ledger=ledger, stream=stream_folder_topic(spark, topic))
+    assert sorted((r.partition, r.next_offset) for r in first.collect()) == [(0, 10), (1, 5)]
+
+    # More records arrive, including one from a partition the ledger has not seen.
+    spark.createDataFrame(records(0, range(10, 15)) + records(1, range(5, 7)) + records(2, range(3)),
+                          ENVELOPE_SCHEMA).coalesce(1).write.mode("append").parquet(topic)
+    second = st.cash_plan_offset_ledger(spark, "unused", ledger=ledger, stream=stream_folder_topic(spark, topic))
+    assert sorted((r.partition, r.next_offset) for r in second.collect()) == [(0, 15), (1, 7), (2, 3)]
+
+
+def test_resume_skips_offsets_before_the_ledger(spark):
+    from branchflow.streaming.ingest import resume_from_ledger
+
+    records = spark.createDataFrame(
+        [("cash_plan", p, o) for p in (0, 1, 2) for o in range(6)], "topic string, partition int, offset long"
+    )
+    ledger = spark.createDataFrame([("cash_plan", 0, 4), ("cash_plan", 1, 6)], "topic string, partition int, next_offset long")
+    kept = sorted((r.partition, r.offset) for r in resume_from_ledger(records, ledger).collect())
+    assert kept == [(0, 4), (0, 5)] + [(2, o) for o in range(6)]
