@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from branchflow.operators import reports
 from branchflow.session import ensure_database, run_folder, run_table_name, use_utc
-from branchflow.sinks.tables import create_table, insert_partition, insert_select
+from branchflow.sinks.tables import create_table, insert_partition, overwrite_partitions
 from branchflow.sources.tables import read_table
 
 DEFAULT_DAY = "20190120"
@@ -111,7 +111,10 @@ def service_duration_report(
 
 
 def service_duration_all_days(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
-    """Service durations for every landing day, stored in a table partitioned by day."""
+    """Service durations for every landing day, stored in a table partitioned by day.
+
+    Each day's partition is replaced, so a rerun leaves one copy of every row.
+    """
     ensure_database(spark)
     if table is None:
         table = run_table_name("service_duration_days")
@@ -123,7 +126,7 @@ def service_duration_all_days(spark: SparkSession, data_dir: str, table: str | N
             partition_by=["day"],
         )
     durations = reports.service_duration(_journal(spark, data_dir))
-    insert_select(durations.select("branch_id", "teller_id", "customer_no", "eclipse_time", "day"), table)
+    overwrite_partitions(durations.select("branch_id", "teller_id", "customer_no", "eclipse_time", "day"), table)
     return spark.table(table).select("day", "branch_id", "teller_id", "customer_no", "eclipse_time")
 
 

@@ -22,3 +22,15 @@ def test_matches_sql_on_sf001(spark, sf01, duck_sf01, job, sql):
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_sql_on_odd_rows(spark, odd, duck_odd, job, sql):
     assert_same_rows(job(spark, odd), duck_odd, sql)
+
+
+def test_all_days_rerun_replaces_its_days(spark, odd, tmp_path):
+    from branchflow.session import ensure_database, run_table_name
+    from branchflow.sinks.tables import create_table
+
+    ensure_database(spark)
+    table = run_table_name("durations_rerun")
+    create_table(spark, table, "branch_id string, teller_id string, customer_no string, eclipse_time bigint, day string",
+                 str(tmp_path / "t"), partition_by=["day"])
+    once = jr.service_duration_all_days(spark, odd, table).count()
+    assert jr.service_duration_all_days(spark, odd, table).count() == once
