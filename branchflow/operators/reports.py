@@ -65,15 +65,24 @@ def counts_with_total(df: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def teller_daily_stats(journal: DataFrame, min_rows: int = 20) -> DataFrame:
-    """Per teller and day: rows, distinct customers and amount range; busy tellers only."""
-    return (
+    """Per teller and day: rows, distinct customers and amount range; busy tellers only.
+
+    Two aggregation steps, first per (day, teller, customer) and then per
+    (day, teller), count distinct customers without the row-copying ``Expand``
+    that a distinct count next to other aggregates would need.
+    """
+    per_customer = (
         journal.select("day", "teller_id", "customer_no", amount("out_amount").alias("_amount"))
-        .groupBy("day", "teller_id")
+        .groupBy("day", "teller_id", "customer_no")
+        .agg(F.count(F.lit(1)).alias("_n"), F.min("_amount").alias("_lo"), F.max("_amount").alias("_hi"))
+    )
+    return (
+        per_customer.groupBy("day", "teller_id")
         .agg(
-            F.count(F.lit(1)).alias("n"),
-            F.count_distinct("customer_no").alias("customers"),
-            F.min("_amount").alias("min_amount"),
-            F.max("_amount").alias("max_amount"),
+            F.sum("_n").alias("n"),
+            F.count("customer_no").alias("customers"),
+            F.min("_lo").alias("min_amount"),
+            F.max("_hi").alias("max_amount"),
         )
         .where(F.col("n") >= F.lit(min_rows))
     )
