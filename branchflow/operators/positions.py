@@ -46,6 +46,7 @@ def prefix_sums(
     slices: int | None = None,
     kinds: dict[str, str] | None = None,
     neighbours: dict[str, tuple[str, int]] | None = None,
+    largest: int | None = None,
 ) -> DataFrame:
     """Add ``<name>`` = aggregate of the weight over earlier rows of the same group.
 
@@ -64,12 +65,13 @@ def prefix_sums(
     slice piece.
 
     When the largest group has at most ``DIRECT_GROUP_LIMIT`` rows (checked with
-    one aggregation) and ``slices`` is not given, the groups are windowed
-    directly, which gives the same result with fewer passes.
+    one aggregation, or given as ``largest`` by a caller that already knows an
+    upper bound) and ``slices`` is not given, the groups are windowed directly,
+    which gives the same result with fewer passes.
     """
     kinds = kinds or {}
     neighbours = neighbours or {}
-    if slices is None and _largest_group(df, by) <= DIRECT_GROUP_LIMIT:
+    if slices is None and (largest if largest is not None else largest_group(df, by)) <= DIRECT_GROUP_LIMIT:
         return _windowed_directly(df, by, order, weights, kinds, neighbours)
     spark = df.sparkSession
     work_root(spark)
@@ -132,7 +134,7 @@ def prefix_sums(
     )
 
 
-def _largest_group(df: DataFrame, by: Sequence[str]) -> int:
+def largest_group(df: DataFrame, by: Sequence[str]) -> int:
     """Rows in the largest group (partial aggregation; one small result row)."""
     largest = df.groupBy(*by).agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n")).first()[0]
     return int(largest or 0)
@@ -205,6 +207,7 @@ def value_ranks(
     order_cols: Sequence[str],
     order: Sequence[Column],
     counted: dict[str, Column] | None = None,
+    largest: int | None = None,
 ) -> DataFrame:
     """Per distinct (group, order value): rows before it, rows at it, distinct values before it.
 
@@ -221,7 +224,7 @@ def value_ranks(
     )
     weights = {"_rows_before": F.col("_rows_here"), "_values_before": F.lit(1)}
     weights.update({f"{name}_before": F.col(f"{name}_here") for name in counted})
-    return prefix_sums(values, by, order, weights)
+    return prefix_sums(values, by, order, weights, largest=largest)
 
 
 def attach(df: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
