@@ -257,7 +257,7 @@ def cash_plan_to_jdbc(
     spark: SparkSession, data_dir: str, url: str | None = None, table: str | None = None,
     properties: dict[str, str] | None = None,
 ) -> DataFrame:
-    """Decoded cash plans bulk-appended per batch to a relational table; replays replace their rows.
+    """Decoded cash plans bulk-appended per batch to a relational table; a replayed batch adds no row twice.
 
     Without a URL an in-memory Derby database inside this JVM is used, which
     only a local session can reach.

@@ -2,8 +2,8 @@
 
 A job's checkpoint holds its source progress and state; restarting with the
 same checkpoint resumes after the last committed batch. Sinks used with
-``foreachBatch`` are idempotent per batch id, so a batch replayed after a crash
-between its write and its commit replaces its own output.
+``foreachBatch`` are idempotent, so a batch replayed after a crash between its
+write and its commit leaves the same result as one delivery.
 """
 
 from __future__ import annotations
