@@ -21,7 +21,7 @@ from branchflow.sinks.jdbc import local_database_url, read_jdbc
 from branchflow.sources.tables import read_table
 from branchflow.sources.topics import mirror_to_folder_topic, stream_envelopes, stream_folder_topic
 from branchflow.streaming import ingest, joins, windows
-from branchflow.streaming.runner import checkpoint_folder, read_batches, run
+from branchflow.streaming.runner import checkpoint_folder, read_batches, run, stop_between_batches
 
 PACED_RECORDS_PER_PARTITION = 10_000
 
@@ -195,7 +195,7 @@ def cash_plan_ingest_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     deadline = time.monotonic() + 120
     while first.isActive and not first.recentProgress and time.monotonic() < deadline:
         time.sleep(0.2)
-    first.stop()
+    stop_between_batches(first)
     run(writer())
     run(writer())
     return _landed(spark, landing)

@@ -45,6 +45,18 @@ def run(writer: DataStreamWriter, trigger: str | None = None) -> StreamingQuery:
     return query
 
 
+def stop_between_batches(query: StreamingQuery, timeout_seconds: float = 120.0) -> None:
+    """Stop a query once no batch is running, so the batch in flight finishes first.
+
+    After the timeout the query is stopped anyway; the sinks here are
+    idempotent, so an interrupted batch is simply replayed on restart.
+    """
+    deadline = time.monotonic() + timeout_seconds
+    while query.isActive and query.status.get("isTriggerActive") and time.monotonic() < deadline:
+        time.sleep(0.1)
+    query.stop()
+
+
 def preview(stream: DataFrame, mode: str = "append", rows: int = 20, trigger: str | None = None) -> StreamingQuery:
     """Print each batch's result to the driver's console (for inspection, not for data)."""
     return run(

@@ -34,6 +34,7 @@ def spark():
         "branchflow-tests",
         shuffle_partitions=8,
         extra={
+            "spark.driver.memory": "8g",
             "spark.checkpoint.dir": f"{scratch}/checkpoints",
             "spark.sql.warehouse.dir": f"{scratch}/warehouse",
             "spark.driver.extraJavaOptions": f"-Dderby.system.home={scratch}/derby",
