@@ -148,6 +148,56 @@ def near_in_time(plans: DataFrame, journal: DataFrame, seconds: int = 60) -> Dat
     )
 
 
+def written_date(c: str | Column) -> Column:
+    """The calendar date as written at the start of a well-formed time text, else NULL."""
+    trimmed = F.trim(F.col(c) if isinstance(c, str) else c)
+    return F.when(parse_time(trimmed).isNotNull(), F.to_date(F.substring(trimmed, 1, 10)))
+
+
+def plan_vs_journal(plans: DataFrame, journal_entries: DataFrame) -> DataFrame:
+    """Daily cash-plan amount per branch and currency next to the journal's amount.
+
+    ``plans`` are decoded cash-plan records (redeliveries already removed);
+    a plan counts on its payment day with amount cash_num * face_value.
+    ``journal_entries`` hold one current row per entry; an entry counts on the
+    date written in its modified time, or on its landing day when that time is
+    malformed. Rows without a day, branch or amount are left out; a missing
+    currency is kept as its own (NULL) group. Both sides
+    are aggregated before the full outer join, so the shuffle carries one row
+    per (day, branch, currency) and side, whatever the skew of the branches.
+    difference = plan amount - journal amount, a missing side counting as 0.
+    """
+    keys = ["day", "branch_id", "currency"]
+    planned = cash_amounts(plans).select(
+        F.try_to_date(F.trim("term_payment_day"), "yyyy-MM-dd").alias("day"),
+        F.trim("branch_no").alias("branch_id"),
+        F.upper(F.trim("currency")).alias("currency"),
+        "amount",
+    ).where(F.col("day").isNotNull() & present("branch_id") & F.col("amount").isNotNull())
+    plan_side = planned.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("plan_records"), F.sum("amount").alias("plan_amount")
+    )
+    booked = journal_entries.select(
+        F.coalesce(written_date("modified_time"), F.try_to_date("day", "yyyyMMdd")).alias("day"),
+        F.trim("branch_id").alias("branch_id"),
+        F.upper(F.trim("currency")).alias("currency"),
+        F.col("out_amount").try_cast("decimal(18,2)").alias("amount"),
+    ).where(F.col("day").isNotNull() & present("branch_id") & F.col("amount").isNotNull())
+    journal_side = booked.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("journal_rows"), F.sum("amount").alias("journal_amount")
+    )
+    both = join_keys(plan_side, journal_side, keys, how="full")
+    return both.select(
+        *keys,
+        F.coalesce("plan_records", F.lit(0)).alias("plan_records"),
+        F.coalesce("plan_amount", F.lit(0)).alias("plan_amount"),
+        F.coalesce("journal_rows", F.lit(0)).alias("journal_rows"),
+        F.coalesce("journal_amount", F.lit(0)).cast("decimal(28,2)").alias("journal_amount"),
+        (F.coalesce("plan_amount", F.lit(0)) - F.coalesce("journal_amount", F.lit(0)))
+        .cast("decimal(29,2)").alias("difference"),
+    )
+
+
 def channel_sets(journal: DataFrame, envelopes: DataFrame) -> DataFrame:
     """Customers seen at counters, in face checks, or both."""
     counter = journal.where(present("customer_no")).select(F.trim("customer_no").alias("customer_no")).distinct()
