@@ -45,10 +45,11 @@ def test_measurements_match_plain_python(spark):
 
 
 def test_policies_read_the_ledger(spark):
-    df = quality.ledger(spark.createDataFrame([("short",), (REPEATED * 3,), ("WORD " * 40,), (None,)], "text string"))
+    prose = " ".join(f"word{i}" for i in range(40))
+    df = quality.ledger(spark.createDataFrame([("short",), (prose,), ("WORD " * 40,), (prose.upper(),), (None,)], "text string"))
     kept = lambda policy: {r.text for r in df.where(quality.passes(policy)).collect()}
-    assert kept(["few_words"]) == {"WORD " * 40, REPEATED * 3}
-    assert kept("prose-1") == {REPEATED * 3}
+    assert kept(["few_words"]) == {prose, prose.upper(), "WORD " * 40}
+    assert kept("prose-1") == {prose}
 
 
 def test_ablation_counts_what_each_rule_removes(spark):
