@@ -116,7 +116,7 @@ def mix(df: DataFrame, thresholds: DataFrame, key: str = "doc_id") -> DataFrame:
     added = ["source_size", "target", "copies"]
     df = df.drop(*added)
     limits = thresholds.select(F.col("source").alias("_source"), "source_size", "target", "whole", "cutoff")
-    copies = F.col("whole") + (_position(F.col(key)) < F.col("cutoff")).cast("int")
+    copies = (F.col("whole") + (_position(F.col(key)) < F.col("cutoff")).cast("int")).cast("int")
     return df.join(limits, F.col("source").eqNullSafe(F.col("_source")), "left").withColumn("copies", copies).select(*df.columns, *added)
 
 
