@@ -18,6 +18,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from branchflow.llm.arrays import flat, joined, ranges
+
 CONTROL = r"(/?s>|/?INST\])"
 TRAINED_ROLE = "assistant"
 TURN = re.compile(r"<s>([^\n]*)\n(.*?)</s>", re.DOTALL)
@@ -42,39 +44,24 @@ def _role(header: str) -> str:
     return re.sub(r"\\(.)", lambda m: "\n" if m[1] == "n" else m[1], unescape(header))
 
 
-def _bytes(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The joined bytes of a string array and the length of each string."""
-    strings = strings.cast(pa.large_string())
-    offsets = np.frombuffer(strings.buffers()[1], np.int64)[strings.offset : strings.offset + len(strings) + 1]
-    data = np.frombuffer(strings.buffers()[2] or b"", np.uint8)
-    return data[offsets[0] : offsets[-1]], np.diff(offsets)
-
-
-def _scatter(out: np.ndarray, at: np.ndarray, data: np.ndarray, lengths: np.ndarray) -> None:
-    """Copy consecutive pieces of ``data`` to the given places of ``out``."""
-    pieces_start = np.cumsum(lengths) - lengths
-    out[np.repeat(at - pieces_start, lengths) + np.arange(len(data))] = data
-
-
 def format_turns(turns: pa.Table) -> pa.Table:
     """One row per conversation from whole conversations, their turns together and in order.
 
     Returns ``conv_id``, ``formatted`` and ``loss``, the spans under the loss mask as code
     points of the formatted text with the end exclusive.
     """
-    turns = turns.combine_chunks()
-    column = lambda name: pa.concat_arrays(turns[name].chunks) if turns[name].num_chunks else pa.array([], turns[name].type)
+    column = lambda name: flat(turns[name])
     texts = escape(pc.fill_null(column("text").cast(pa.large_string()), ""))
     roles = pc.fill_null(column("role").cast(pa.string()), "").dictionary_encode()
     headers = pa.array(map(_header, roles.dictionary.to_pylist()), pa.string()).take(roles.indices)
     footers = pa.array(["</s>"] * len(texts), pa.string())
 
-    parts = [_bytes(strings) for strings in (headers, texts, footers)]
+    parts = [joined(strings) for strings in (headers, texts, footers)]
     lengths = np.stack([length for _, length in parts], axis=1)
     places = (np.cumsum(lengths) - lengths.ravel()).reshape(lengths.shape)
     out = np.empty(lengths.sum(), np.uint8)
     for i, (data, length) in enumerate(parts):
-        _scatter(out, places[:, i], data, length)
+        out[ranges(places[:, i], length)] = data
 
     conversations = column("conv_id").dictionary_encode(null_encoding="encode")
     starts = np.flatnonzero(np.diff(conversations.indices.to_numpy(), prepend=-1))
