@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from branchflow.functions.text import amount
-from branchflow.operators.relational import broadcast_if_small, join_keys, latest_per_key
+from branchflow.operators.relational import join_keys, latest_per_key
 
 LEVELS = ["prov_bank_code", "snd_branch_id", "adm_branch_id", "branch_id"]
 
@@ -34,7 +34,7 @@ def hierarchy_rollup(journal: DataFrame, org_levels: DataFrame) -> DataFrame:
     rolled up): 0 per branch, then 1, 3, 7 and 15 for the grand total.
     """
     per_branch = branch_totals(journal, ["branch_id"])
-    levels = broadcast_if_small(latest_hierarchy(org_levels.select(*LEVELS, "day")).select(*LEVELS))
+    levels = latest_hierarchy(org_levels.select(*LEVELS, "day")).select(*LEVELS)
     facts = per_branch.join(levels, "branch_id")
     return facts.rollup(*LEVELS).agg(
         F.grouping_id(*LEVELS).cast("int").alias("gid"),

@@ -8,6 +8,8 @@ over the raw line (in the JVM, one pass per line). Lines that are not valid JSON
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -39,37 +41,49 @@ def has_error(ev_error: str = "errorMessage"):
     return F.coalesce(F.col(ev_error) != F.lit(""), F.lit(False))
 
 
-def successful_executions(ev: DataFrame) -> DataFrame:
-    """(app_id, executionId, start line) of executions with an end event without errorMessage."""
+def ended_executions(ev: DataFrame) -> DataFrame:
+    """(app_id, executionId, start line, end time, failed) of executions with an end event."""
     starts = ev.where(F.col("Event") == SQL_START).select("app_id", "executionId", "line").dropDuplicates(
         ["app_id", "executionId"]
     )
     ends = ev.where(F.col("Event") == SQL_END).groupBy("app_id", "executionId").agg(
-        F.max(has_error().cast("int")).alias("_failed")
+        F.max("time").alias("ended"), F.max(has_error().cast("int")).alias("failed")
     )
-    return starts.join(ends.where(F.col("_failed") == 0), ["app_id", "executionId"], "left_semi")
+    return starts.join(ends, ["app_id", "executionId"])
 
 
-def table_lineage(event_log: DataFrame) -> DataFrame:
-    """Input and output tables ('db.table') of every successful query execution."""
-    done = successful_executions(events(event_log))
-    inputs = done.select(
-        "app_id", "executionId", F.lit("input").alias("role"),
-        F.explode(F.regexp_extract_all("line", F.lit(SCAN_NODE), 1)).alias("table_name"),
-    )
-    inserts = done.select(
-        "app_id", "executionId", F.explode(F.regexp_extract_all("line", F.lit(INSERT_NODE), 1)).alias("_simple")
+def tables_of(executions: DataFrame) -> DataFrame:
+    """Input and output tables ('db.table') of executions, with their end time and outcome."""
+    keys = ["app_id", F.col("executionId").alias("execution_id"), "ended", "failed"]
+    inputs = executions.select(
+        *keys, F.lit("input").alias("role"), F.explode(F.regexp_extract_all("line", F.lit(SCAN_NODE), 1)).alias("table_name")
     )
-    outputs = inserts.select(
-        "app_id", "executionId", F.lit("output").alias("role"),
-        F.try_element_at(F.regexp_extract_all("_simple", F.lit(CATALOG_NAME), 0), F.lit(-1)).alias("_name"),
-    ).where(F.col("_name").isNotNull()).select(
-        "app_id", "executionId", "role",
-        F.regexp_replace("_name", CATALOG_NAME, "$1.$2").alias("table_name"),
-    )
-    return inputs.unionByName(outputs).select(
-        "app_id", F.col("executionId").alias("execution_id"), "role", "table_name"
-    ).distinct()
+    inserts = executions.select(*keys, F.explode(F.regexp_extract_all("line", F.lit(INSERT_NODE), 1)).alias("_simple"))
+    target = F.try_element_at(F.regexp_extract_all("_simple", F.lit(CATALOG_NAME), 0), F.lit(-1))
+    outputs = inserts.withColumn("role", F.lit("output")).withColumn(
+        "table_name", F.regexp_replace(target, CATALOG_NAME, "$1.$2")
+    ).where(F.col("table_name").isNotNull())
+    return inputs.unionByName(outputs.drop("_simple")).distinct()
+
+
+def table_lineage(event_log: DataFrame) -> DataFrame:
+    """Input and output tables of every successful query execution."""
+    tables = tables_of(ended_executions(events(event_log)).where("failed = 0"))
+    return tables.select("app_id", "execution_id", "role", "table_name").distinct()
+
+
+def outdated_tables(event_log: DataFrame) -> DataFrame:
+    """Tables whose last write failed (depth 0), and those fed from them in ``depth`` steps and no fewer."""
+    tables = tables_of(ended_executions(events(event_log))).checkpoint()
+    written = tables.where("role = 'output'").groupBy("table_name")
+    failed = written.agg(F.max(F.struct("ended", "failed")).alias("last")).where("last.failed = 1")
+    edges = lineage_edges(tables.where("failed = 0")).checkpoint()
+    rounds = [failed.select("table_name", F.lit(0).alias("depth")).checkpoint()]
+    while not rounds[-1].isEmpty():
+        reached = rounds[-1].join(edges, F.col("table_name") == F.col("src")).select(F.col("dst").alias("table_name")).distinct()
+        fresh = reached.join(reduce(DataFrame.unionByName, rounds), "table_name", "left_anti")
+        rounds.append(fresh.withColumn("depth", F.lit(len(rounds))).checkpoint())
+    return reduce(DataFrame.unionByName, rounds)
 
 
 def run_history(event_log: DataFrame) -> DataFrame:
@@ -109,25 +123,20 @@ def closure(edges: DataFrame, max_depth: int | None = None) -> DataFrame:
     Breadth-first: each round joins the newest pairs with the edges and keeps
     only pairs not seen before, so every pair is found first at its shortest
     depth. The rounds run as joins; the driver only checks whether a round
-    found anything. Each round's result is checkpointed to keep plans short.
+    found anything. Each round's new pairs are checkpointed once, to keep plans short.
     """
     spark = edges.sparkSession
     from branchflow.session import work_root
 
     work_root(spark)
     e = edges.select(F.col("src"), F.col("dst")).distinct().checkpoint()
-    known = e.select(F.col("dst").alias("table_name"), F.col("src").alias("upstream"), F.lit(1).alias("depth"))
-    known = known.checkpoint()
-    frontier = known
-    depth = 1
-    while max_depth is None or depth < max_depth:
-        depth += 1
-        step = frontier.join(e, frontier["upstream"] == e["dst"]).select(
-            "table_name", F.col("src").alias("upstream"), F.lit(depth).alias("depth")
-        ).distinct()
-        fresh = step.join(known, ["table_name", "upstream"], "left_anti").checkpoint()
+    rounds = [e.select(F.col("dst").alias("table_name"), F.col("src").alias("upstream"), F.lit(1).alias("depth"))]
+    while max_depth is None or len(rounds) < max_depth:
+        newest = rounds[-1]
+        step = newest.join(e, newest["upstream"] == e["dst"]).select("table_name", F.col("src").alias("upstream")).distinct()
+        fresh = step.join(reduce(DataFrame.unionByName, rounds), ["table_name", "upstream"], "left_anti")
+        fresh = fresh.withColumn("depth", F.lit(len(rounds) + 1)).checkpoint()
         if fresh.isEmpty():
             break
-        known = known.unionByName(fresh).checkpoint()
-        frontier = fresh
-    return known
+        rounds.append(fresh)
+    return reduce(DataFrame.unionByName, rounds)

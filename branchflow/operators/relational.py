@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
@@ -42,16 +42,6 @@ def join_keys(
     return joined.drop(*[f"_right_{k}" for k in keys])
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
-    """Mark ``df`` for broadcast only when a count proves it small.
-
-    The count runs once, on a side that is expected to be a lookup table;
-    beyond ``max_rows`` the join is left to Spark (sort-merge, or a broadcast
-    that adaptive execution chooses from runtime sizes).
-    """
-    return F.broadcast(df) if df.count() <= max_rows else df
-
-
 def distinct_rows(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
     """Whole-row (or per-column-set) duplicates removed; NULLs compare equal."""
     return df.dropDuplicates(list(cols)) if cols else df.distinct()
@@ -69,8 +59,13 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
 
 
 def sample_rows(df: DataFrame, fraction: float, seed: int) -> DataFrame:
-    """Each row kept independently with probability ``fraction`` (Bernoulli), reproducibly."""
-    return df.sample(withReplacement=False, fraction=fraction, seed=seed)
+    """Each row of a file-backed table kept with probability ``fraction``, the same ones on every run.
+
+    A row is chosen by a hash of its file, its place in the file and the seed, so neither
+    the number of tasks nor the way files are split changes the sample.
+    """
+    place = F.xxhash64(F.col("_metadata.file_name"), F.col("_metadata.row_index"), F.lit(seed))
+    return df.where(F.pmod(place, F.lit(1 << 30)) < int(fraction * (1 << 30)))
 
 
 def union_rows(a: DataFrame, b: DataFrame, keep_duplicates: bool = True) -> DataFrame:
@@ -84,13 +79,3 @@ def intersect_rows(a: DataFrame, b: DataFrame, keep_duplicates: bool = False) ->
 
 def except_rows(a: DataFrame, b: DataFrame, keep_duplicates: bool = False) -> DataFrame:
     return a.exceptAll(b) if keep_duplicates else a.subtract(b)
-
-
-def filter_rows(df: DataFrame, predicate: str | Column) -> DataFrame:
-    return df.where(predicate)
-
-
-def cluster_rows(df: DataFrame, by: Sequence[str], sort: Sequence[str], partitions: int | None = None) -> DataFrame:
-    """``DISTRIBUTE BY`` + ``SORT BY``: all rows of a key in one partition, sorted inside it."""
-    spread = df.repartition(partitions, *by) if partitions else df.repartition(*by)
-    return spread.sortWithinPartitions(*sort)

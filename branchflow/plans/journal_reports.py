@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from branchflow.operators import reports
 from branchflow.session import ensure_database, run_folder, run_table_name, use_utc
 from branchflow.sinks.tables import create_table, insert_partition, overwrite_partitions
-from branchflow.sources.tables import read_table
+from branchflow.sources.tables import read_table, scan_table
 
 DEFAULT_DAY = "20190120"
 
@@ -106,8 +106,7 @@ def service_duration_report(
         )
     durations = reports.service_duration(_journal(spark, data_dir), day=day)
     insert_partition(durations.drop("day"), table, {"day": day})
-    written = spark.table(table).where(F.col("day") == F.lit(day))
-    return reports.longest_first(written)
+    return reports.longest_first(scan_table(spark, table, {"day": day}))
 
 
 def service_duration_all_days(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:

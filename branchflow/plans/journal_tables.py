@@ -141,20 +141,19 @@ def journal_quarantine(spark: SparkSession, data_dir: str, clean_table: str | No
                        quarantine_table: str | None = None) -> DataFrame:
     """Split raw rows into a clean table and a quarantine table with the failed check.
 
-    Both tables are fed from one scan: the rows are written once, partitioned by
-    their check result, and each table is a view onto its part.
+    Both tables are fed from one scan: the rows are written once, in a folder for each
+    outcome, and each table is a view onto its folder, which may be empty.
     """
     ensure_database(spark)
     folder = run_folder(spark, "journal_checks")
     journal = _journal(spark, data_dir)
-    checked = journal.withColumn("_check", F.coalesce(ops.failed_check(journal), F.lit("passed")))
-    checked.write.partitionBy("_check").parquet(folder)
-    written = spark.read.parquet(folder)
+    checked = journal.withColumn("reason", ops.failed_check(journal))
+    status = F.when(F.col("reason").isNull(), "passed").otherwise("failed")
+    checked.withColumn("_status", status).write.partitionBy("_status").parquet(folder)
     clean_table = clean_table or run_table_name("journal_clean")
     quarantine_table = quarantine_table or run_table_name("journal_quarantine")
-    spark.sql(f"CREATE TABLE {clean_table} USING parquet LOCATION '{folder}/_check=passed'")
-    quarantined = written.where(F.col("_check") != "passed").withColumnRenamed("_check", "reason")
-    quarantined.select(*journal.columns, "reason").write.option("path", f"{folder}-quarantine").saveAsTable(quarantine_table)
+    create_table(spark, clean_table, JOURNAL_COLUMNS, f"{folder}/_status=passed")
+    create_table(spark, quarantine_table, f"{JOURNAL_COLUMNS}, reason string", f"{folder}/_status=failed")
     return spark.table(quarantine_table).select("journal_id", "inc_flag", "day", "reason")
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from branchflow.operators import lineage
-from branchflow.session import use_utc
+from branchflow.session import use_utc, work_root
 from branchflow.sources.tables import read_table
 
 _EVENTS_SQL = """
@@ -70,6 +70,37 @@ SELECT table_name, upstream, CAST(min(depth) AS INT) AS depth FROM p GROUP BY ta
 """
 
 
+_TABLES_SQL = f"""
+WITH ev AS ({_EVENTS_SQL}),
+starts AS (SELECT app_id, execution_id, any_value(line) AS line FROM ev
+           WHERE event = 'org.apache.spark.sql.execution.ui.SparkListenerSQLExecutionStart' GROUP BY ALL),
+ends AS (SELECT app_id, execution_id, max(CASE WHEN coalesce(error_message, '') <> '' THEN 1 ELSE 0 END) AS failed,
+                max(TRY_CAST(json_extract(line, '$.time') AS BIGINT)) AS ended
+         FROM ev WHERE event = 'org.apache.spark.sql.execution.ui.SparkListenerSQLExecutionEnd' GROUP BY ALL),
+e AS (SELECT * FROM starts JOIN ends USING (app_id, execution_id)),
+o AS (SELECT app_id, execution_id, failed, ended, regexp_extract_all(s, '`spark_catalog`\\.`[^`]+`\\.`[^`]+`')[-1] AS n
+      FROM (SELECT *, unnest(regexp_extract_all(line,
+              '"nodeName"\\s*:\\s*"Execute InsertIntoHadoopFsRelationCommand"\\s*,\\s*"simpleString"\\s*:\\s*"((?:[^"\\\\]|\\\\.)*)"', 1)) AS s FROM e))
+SELECT app_id, execution_id, failed, ended, 'input' AS role,
+       unnest(regexp_extract_all(line, '"nodeName"\\s*:\\s*"Scan parquet spark_catalog\\.([^"]+)"', 1)) AS table_name FROM e
+UNION
+SELECT app_id, execution_id, failed, ended, 'output', regexp_replace(n, '`spark_catalog`\\.`([^`]+)`\\.`([^`]+)`', '\\1.\\2')
+FROM o WHERE n IS NOT NULL
+"""
+
+OUTDATED_TABLES_SQL = f"""
+WITH RECURSIVE t AS MATERIALIZED ({_TABLES_SQL}),
+edges AS (SELECT DISTINCT i.table_name AS src, o.table_name AS dst FROM t i JOIN t o USING (app_id, execution_id)
+          WHERE i.role = 'input' AND o.role = 'output' AND i.failed = 0),
+w AS (SELECT table_name, failed, ended, max(ended) OVER (PARTITION BY table_name) AS latest FROM t WHERE role = 'output'),
+p(table_name, depth) AS (
+  SELECT DISTINCT table_name, 0 FROM w WHERE ended = latest AND failed = 1
+  UNION
+  SELECT e.dst, p.depth + 1 FROM p JOIN edges e ON e.src = p.table_name WHERE p.depth < (SELECT count(DISTINCT table_name) FROM t))
+SELECT table_name, CAST(min(depth) AS INT) AS depth FROM p GROUP BY table_name
+"""
+
+
 def _log(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
     return read_table(spark, data_dir, "event_log")
@@ -89,3 +120,9 @@ def lineage_closure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every upstream table of each written table with its shortest distance."""
     edges = lineage.lineage_edges(lineage.table_lineage(_log(spark, data_dir)))
     return lineage.closure(edges).select("table_name", "upstream", "depth")
+
+
+def outdated_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tables with outdated data, because their last write failed or that of a table upstream of them."""
+    work_root(spark)
+    return lineage.outdated_tables(_log(spark, data_dir))

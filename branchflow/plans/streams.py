@@ -1,14 +1,17 @@
 """Streaming jobs over topic records: landing, keyed stores, window counts and stream joins.
 
-Each job reads the topic dump folder as a file stream (one new file = new
-records), runs until the available input is drained, and returns what its sink
-holds afterwards, read back. The same functions run continuously on a
-processing-time trigger and on a broker source in production.
+Each job here runs until the available input is processed, stops, and returns what its
+sink then holds. Its source is ``stream``, any stream of envelopes such as a broker's
+(``sources.topics.read_topics``), or else the topic dump in ``data_dir``, read as a file
+stream. ``trigger`` paces the batches. To leave a job running, start the function of
+``branchflow.streaming`` that it is built on with a trigger: that returns the query.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,10 +21,11 @@ from branchflow.plans.messages import cash_plan_json_decode_batch
 from branchflow.session import ensure_database, run_folder, run_table_name, use_utc
 from branchflow.sinks import keyed
 from branchflow.sinks.jdbc import local_database_url, read_jdbc
+from branchflow.sinks.rows import DbApiRowWriter, local_database, read_rows, stream_to_writer
 from branchflow.sources.tables import read_table
 from branchflow.sources.topics import mirror_to_folder_topic, stream_envelopes, stream_folder_topic
 from branchflow.streaming import ingest, joins, windows
-from branchflow.streaming.runner import checkpoint_folder, read_batches, run, stop_between_batches
+from branchflow.streaming.runner import checkpoint_folder, finish, read_batches, run, stop_between_batches
 
 PACED_RECORDS_PER_PARTITION = 10_000
 
@@ -119,6 +123,19 @@ FACE_TRANS_JOIN_COUNTS_SQL = f"""
 SELECT scenario_instance_id, count(*) AS pairs FROM ({FACE_TRANS_STREAM_JOIN_SQL}) GROUP BY scenario_instance_id
 """
 
+UNPAIRED_SCENARIO_RECORDS_SQL = f"""
+WITH s AS ({_SCENARIO_SQL}),
+r AS (SELECT p[22] AS id, timestamp, 'transaction' AS missing FROM s WHERE starts_with(k, 'facerecglog') AND len(p) >= 32
+      UNION ALL
+      SELECT p[11], timestamp, 'face' FROM s WHERE starts_with(k, 'transactionlog') AND len(p) >= 30)
+SELECT id AS scenario_instance_id, min(missing) AS missing, count(*) AS records, min(timestamp) AS first_at
+FROM r GROUP BY id HAVING count(DISTINCT missing) = 1
+"""
+
+WORD_MESSAGES_SQL = """
+SELECT DISTINCT partition, "offset", timestamp AS event_time, decode(value) AS word, 1 AS n FROM envelopes WHERE topic = 'words'
+"""
+
 FACE_LOG_FILE_JOIN_SQL = f"""
 WITH s AS ({_SCENARIO_SQL}),
 f AS (SELECT * FROM s WHERE starts_with(k, 'facerecglog') AND len(p) >= 32),
@@ -143,9 +160,9 @@ GROUP BY ALL
 """
 
 
-def _stream(spark: SparkSession, data_dir: str, topic: str) -> DataFrame:
+def _stream(spark: SparkSession, data_dir: str, topic: str, stream: DataFrame | None = None) -> DataFrame:
     use_utc(spark)
-    return stream_envelopes(spark, data_dir, topic)
+    return stream_envelopes(spark, data_dir, topic) if stream is None else stream.where(F.col("topic") == F.lit(topic))
 
 
 def _landing(spark: SparkSession, name: str) -> tuple[str, str, str]:
@@ -162,11 +179,13 @@ def _landed(spark: SparkSession, landing: str) -> DataFrame:
     return spark.table(landing).select(*ingest.LANDED_COLUMNS)
 
 
-def cash_plan_to_table(spark: SparkSession, data_dir: str, trigger: str | None = None) -> DataFrame:
+def cash_plan_to_table(
+    spark: SparkSession, data_dir: str, stream: DataFrame | None = None, trigger: str | None = None
+) -> DataFrame:
     """Decoded cash-plan messages landed in a catalog table, short records quarantined."""
     landing, quarantine, folder = _landing(spark, "cash_plan")
-    ingest.cash_plans_to_table(_stream(spark, data_dir, "cash_plan"), landing, quarantine, f"{folder}/checkpoint",
-                               trigger)
+    source = _stream(spark, data_dir, "cash_plan", stream)
+    finish(ingest.cash_plans_to_table(source, landing, quarantine, f"{folder}/checkpoint", trigger))
     return _landed(spark, landing)
 
 
@@ -208,7 +227,7 @@ def _topic_dump(spark: SparkSession, data_dir: str, topic: str) -> DataFrame:
 
 
 def cash_plan_paced_ingest(spark: SparkSession, data_dir: str, trigger: str = "5 seconds") -> DataFrame:
-    """Backlog drained in micro-batches of at most 10,000 records per partition on a 5 s trigger.
+    """Backlog drained in micro-batches of up to 10,000 records of every partition on a 5 s trigger.
 
     Records per (batch, partition) are returned; the landed rows equal those of
     the plain landing job.
@@ -218,13 +237,14 @@ def cash_plan_paced_ingest(spark: SparkSession, data_dir: str, trigger: str = "5
     mirror_to_folder_topic(_topic_dump(spark, data_dir, "cash_plan"), topic, PACED_RECORDS_PER_PARTITION)
     counts = f"{folder}/batch_counts"
     stream = stream_folder_topic(spark, topic, "cash_plan", max_files_per_trigger=1)
-    ingest.cash_plans_to_table(stream, landing, quarantine, f"{folder}/checkpoint", trigger,
-                               after_batch=ingest.paced_counts_writer(counts))
+    finish(ingest.cash_plans_to_table(stream, landing, quarantine, f"{folder}/checkpoint", trigger,
+                                      after_batch=ingest.paced_counts_writer(counts)))
     return read_batches(spark, counts).select(F.col("batch_id").cast("bigint"), "partition", "records")
 
 
 def cash_plan_offset_ledger(
-    spark: SparkSession, data_dir: str, ledger: str | None = None, stream: DataFrame | None = None
+    spark: SparkSession, data_dir: str, ledger: str | None = None, stream: DataFrame | None = None,
+    trigger: str | None = None,
 ) -> DataFrame:
     """Landed cash plans with a per-partition ledger of the next offset to read.
 
@@ -235,9 +255,9 @@ def cash_plan_offset_ledger(
     landing, quarantine, folder = _landing(spark, "cash_plan_ledger")
     ledger = ledger or f"{folder}/ledger"
     saved = _read_ledger(spark, ledger)
-    stream = ingest.resume_from_ledger(stream if stream is not None else _stream(spark, data_dir, "cash_plan"), saved)
-    ingest.cash_plans_to_table(stream, landing, quarantine, f"{folder}/checkpoint",
-                               after_batch=ingest.ledger_writer(ledger))
+    stream = ingest.resume_from_ledger(_stream(spark, data_dir, "cash_plan", stream), saved)
+    finish(ingest.cash_plans_to_table(stream, landing, quarantine, f"{folder}/checkpoint", trigger,
+                                      after_batch=ingest.ledger_writer(ledger)))
     return keyed.current(spark, ledger, ["topic", "partition"]).select(
         "topic", "partition", F.col("next_offset").cast("bigint")
     )
@@ -255,7 +275,7 @@ def _read_ledger(spark: SparkSession, path: str) -> DataFrame | None:
 
 def cash_plan_to_jdbc(
     spark: SparkSession, data_dir: str, url: str | None = None, table: str | None = None,
-    properties: dict[str, str] | None = None,
+    properties: dict[str, str] | None = None, stream: DataFrame | None = None, trigger: str | None = None,
 ) -> DataFrame:
     """Decoded cash plans bulk-appended per batch to a relational table; a replayed batch adds no row twice.
 
@@ -265,36 +285,46 @@ def cash_plan_to_jdbc(
     url = url or local_database_url(spark)
     table = table or f"CASH_PLAN_{uuid.uuid4().hex[:8].upper()}"
     checkpoint = checkpoint_folder(spark, "cash_plan_jdbc")
-    ingest.cash_plans_to_jdbc(_stream(spark, data_dir, "cash_plan"), url, table, checkpoint, properties)
+    source = _stream(spark, data_dir, "cash_plan", stream)
+    finish(ingest.cash_plans_to_jdbc(source, url, table, checkpoint, properties, trigger))
     back = read_jdbc(spark, url, table, properties)
     return back.select(*[F.col(c) for c in ingest.LANDED_COLUMNS])
 
 
-def cash_plan_to_hashes(spark: SparkSession, data_dir: str) -> DataFrame:
+def cash_plan_to_hashes(
+    spark: SparkSession, data_dir: str, stream: DataFrame | None = None, trigger: str | None = None
+) -> DataFrame:
     """One keyed hash per cash-plan record with five fields, last write winning."""
     folder = run_folder(spark, "cash_plan_hashes")
-    ingest.cash_plans_to_hashes(_stream(spark, data_dir, "cash_plan"), f"{folder}/store", f"{folder}/audit",
-                                f"{folder}/checkpoint")
+    source = _stream(spark, data_dir, "cash_plan", stream)
+    finish(ingest.cash_plans_to_hashes(source, f"{folder}/store", f"{folder}/audit", f"{folder}/checkpoint", trigger=trigger))
     return ingest.resolve_hashes(read_batches(spark, f"{folder}/store"))
 
 
-def cash_plan_upsert_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+def cash_plan_upsert_documents(
+    spark: SparkSession, data_dir: str, stream: DataFrame | None = None, trigger: str | None = None
+) -> DataFrame:
     """Cash plans as documents by record id; a replayed or retried record replaces itself."""
     folder = run_folder(spark, "cash_plan_documents")
-    ingest.cash_plans_to_documents(_stream(spark, data_dir, "cash_plan"), f"{folder}/store", f"{folder}/checkpoint")
+    source = _stream(spark, data_dir, "cash_plan", stream)
+    finish(ingest.cash_plans_to_documents(source, f"{folder}/store", f"{folder}/checkpoint", trigger))
     return keyed.current(spark, f"{folder}/store", ["_id"]).select("_id", *ingest.DOCUMENT_FIELDS)
 
 
-def cash_plan_json_decode(spark: SparkSession, data_dir: str, trigger: str = "5 seconds") -> DataFrame:
+def cash_plan_json_decode(
+    spark: SparkSession, data_dir: str, stream: DataFrame | None = None, trigger: str = "5 seconds"
+) -> DataFrame:
     """JSON cash-plan messages decoded with a fixed schema, sunk per batch on a 5 s trigger."""
     folder = run_folder(spark, "cash_plan_json")
-    decoded = cash_plan_json_decode_batch(_stream(spark, data_dir, "cash_plan_json"))
-    run(decoded.writeStream.format("parquet").option("path", f"{folder}/out")
-        .option("checkpointLocation", f"{folder}/checkpoint"), trigger)
+    decoded = cash_plan_json_decode_batch(_stream(spark, data_dir, "cash_plan_json", stream))
+    finish(run(decoded.writeStream.format("parquet").option("path", f"{folder}/out")
+               .option("checkpointLocation", f"{folder}/checkpoint"), trigger))
     return spark.read.parquet(f"{folder}/out")
 
 
-def org_level_stream_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def org_level_stream_to_table(
+    spark: SparkSession, data_dir: str, stream: DataFrame | None = None, trigger: str | None = None
+) -> DataFrame:
     """Streamed organisation rows landed in a catalog table partitioned by their day field."""
     ensure_database(spark)
     table = run_table_name("org_levels_landed")
@@ -304,76 +334,127 @@ def org_level_stream_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
         + ", ".join(f"{c} string" for c in ORG_LEVEL_FIELDS)
         + f") USING parquet PARTITIONED BY (day) LOCATION '{folder}/table'"
     )
-    ingest.org_levels_to_table(_stream(spark, data_dir, "org_level"), table, f"{folder}/checkpoint")
+    finish(ingest.org_levels_to_table(_stream(spark, data_dir, "org_level", stream), table, f"{folder}/checkpoint", trigger))
     spark.catalog.refreshTable(table)
     return spark.table(table).select("partition", "offset", "branch_id", "branch_name", "adm_branch_id", "day")
 
 
-def _words(spark: SparkSession, data_dir: str) -> DataFrame:
-    return windows.word_values(_stream(spark, data_dir, "words"))
+def _words(spark: SparkSession, data_dir: str, stream: DataFrame | None) -> DataFrame:
+    return windows.word_values(_stream(spark, data_dir, "words", stream))
 
 
-def word_sliding_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def word_sliding_counts(
+    spark: SparkSession, data_dir: str, stream: DataFrame | None = None, trigger: str | None = None
+) -> DataFrame:
     """Counts of each word message in 10 s windows sliding by 5 s (complete mode, no watermark)."""
     folder = run_folder(spark, "word_sliding")
-    counts = windows.sliding_counts(_words(spark, data_dir), "timestamp", ["word"], "10 seconds", "5 seconds")
-    windows.complete_counts_to_folder(counts, f"{folder}/snapshots", f"{folder}/checkpoint")
+    counts = windows.sliding_counts(_words(spark, data_dir, stream), "timestamp", ["word"], "10 seconds", "5 seconds")
+    finish(windows.complete_counts_to_folder(counts, f"{folder}/snapshots", f"{folder}/checkpoint", trigger))
     return windows.latest_snapshot(read_batches(spark, f"{folder}/snapshots"))
 
 
-def _watermarked_words(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def _watermarked_words(
+    spark: SparkSession, data_dir: str, name: str, stream: DataFrame | None, trigger: str | None
+) -> DataFrame:
     folder = run_folder(spark, name)
     counts = windows.sliding_counts(
-        _words(spark, data_dir), "timestamp", ["word"], "10 seconds", "5 seconds", delay="10 seconds"
+        _words(spark, data_dir, stream), "timestamp", ["word"], "10 seconds", "5 seconds", delay="10 seconds"
     )
-    windows.counts_to_folder(counts, f"{folder}/out", f"{folder}/checkpoint")
+    finish(windows.counts_to_folder(counts, f"{folder}/out", f"{folder}/checkpoint", trigger))
     return spark.read.parquet(f"{folder}/out")
 
 
-def word_watermarked_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def word_watermarked_counts(
+    spark: SparkSession, data_dir: str, stream: DataFrame | None = None, trigger: str = "10 seconds"
+) -> DataFrame:
     """Sliding-window word counts emitted once per window after a 10 s watermark closes it."""
-    return _watermarked_words(spark, data_dir, "word_watermarked")
+    return _watermarked_words(spark, data_dir, "word_watermarked", stream, trigger)
 
 
-def word_counts_to_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def word_counts_to_files(
+    spark: SparkSession, data_dir: str, stream: DataFrame | None = None, trigger: str | None = None
+) -> DataFrame:
     """Closed-window word counts appended to Parquet files, restart-safe."""
-    return _watermarked_words(spark, data_dir, "word_files")
+    return _watermarked_words(spark, data_dir, "word_files", stream, trigger)
 
 
-def word_counts_to_hashes(spark: SparkSession, data_dir: str) -> DataFrame:
+def word_counts_to_hashes(
+    spark: SparkSession, data_dir: str, stream: DataFrame | None = None, trigger: str | None = None
+) -> DataFrame:
     """Sliding-window word counts served from a keyed store: key word, field window start, value count."""
     folder = run_folder(spark, "word_hashes")
-    counts = windows.sliding_counts(_words(spark, data_dir), "timestamp", ["word"], "10 seconds", "5 seconds")
-    windows.counts_to_hashes(
+    counts = windows.sliding_counts(_words(spark, data_dir, stream), "timestamp", ["word"], "10 seconds", "5 seconds")
+    finish(windows.counts_to_hashes(
         counts, F.col("word"), F.date_format("window_start", "yyyy-MM-dd HH:mm:ss"), F.col("n").cast("string"),
-        f"{folder}/store", f"{folder}/checkpoint",
-    )
+        f"{folder}/store", f"{folder}/checkpoint", trigger,
+    ))
     return keyed.current(spark, f"{folder}/store", ["key", "field"]).select("key", "field", "value")
 
 
-def face_trans_batch_join(spark: SparkSession, data_dir: str) -> DataFrame:
+def face_trans_batch_join(
+    spark: SparkSession, data_dir: str, stream: DataFrame | None = None, trigger: str | None = None
+) -> DataFrame:
     """Face and transaction logs of the scenario topic joined within each micro-batch."""
     folder = run_folder(spark, "face_trans_batches")
-    joins.join_within_batches(_stream(spark, data_dir, "scenario_log"), f"{folder}/pairs", f"{folder}/checkpoint")
+    source = _stream(spark, data_dir, "scenario_log", stream)
+    finish(joins.join_within_batches(source, f"{folder}/pairs", f"{folder}/checkpoint", trigger))
     return read_batches(spark, f"{folder}/pairs")
 
 
-def face_trans_stream_join(spark: SparkSession, data_dir: str) -> DataFrame:
+def face_trans_stream_join(
+    spark: SparkSession, data_dir: str, stream: DataFrame | None = None, trigger: str | None = None
+) -> DataFrame:
     """Face and transaction logs joined across batches on ScenarioInstanceId (append mode)."""
     folder = run_folder(spark, "face_trans_pairs")
-    pairs = joins.stream_pairs(_stream(spark, data_dir, "scenario_log"))
-    run(pairs.writeStream.outputMode("append").format("parquet").option("path", f"{folder}/pairs")
-        .option("checkpointLocation", f"{folder}/checkpoint"))
+    pairs = joins.stream_pairs(_stream(spark, data_dir, "scenario_log", stream))
+    finish(run(pairs.writeStream.outputMode("append").format("parquet").option("path", f"{folder}/pairs")
+               .option("checkpointLocation", f"{folder}/checkpoint"), trigger))
     return spark.read.parquet(f"{folder}/pairs")
 
 
-def face_trans_join_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Running number of joined face and transaction records per scenario instance."""
+def face_trans_join_counts(
+    spark: SparkSession, data_dir: str, stream: DataFrame | None = None, trigger: str | None = None
+) -> DataFrame:
+    """Running number of pairs of face and transaction records per scenario instance."""
     folder = run_folder(spark, "face_trans_counts")
-    pairs = joins.stream_pairs(_stream(spark, data_dir, "scenario_log"))
-    joins.pair_counts_per_batch(pairs, f"{folder}/counts", f"{folder}/checkpoint")
-    per_batch = read_batches(spark, f"{folder}/counts")
-    return per_batch.groupBy("scenario_instance_id").agg(F.sum("pairs").cast("bigint").alias("pairs"))
+    source = _stream(spark, data_dir, "scenario_log", stream)
+    finish(joins.side_counts_per_batch(source, f"{folder}/counts", f"{folder}/checkpoint", trigger))
+    return joins.pair_counts(read_batches(spark, f"{folder}/counts"))
+
+
+def unpaired_scenario_records(
+    spark: SparkSession, data_dir: str, stream: DataFrame | None = None, trigger: str | None = None
+) -> DataFrame:
+    """Scenario instances whose face check has no transaction, or whose transaction has no face check, so far."""
+    folder = run_folder(spark, "scenario_sides")
+    source = _stream(spark, data_dir, "scenario_log", stream)
+    finish(joins.side_counts_per_batch(source, f"{folder}/counts", f"{folder}/checkpoint", trigger))
+    return joins.unpaired(read_batches(spark, f"{folder}/counts"))
+
+
+WORD_TABLE = 'CREATE TABLE words ("partition" INT, "offset" INT, event_time TEXT, word TEXT, n INT, PRIMARY KEY ("partition", "offset"))'
+WORD_ROWS = "partition int, offset long, event_time string, word string, n int"
+
+
+def word_messages_row_writer(
+    spark: SparkSession, data_dir: str, connect: Callable[[], Any] | None = None, stream: DataFrame | None = None,
+    trigger: str = "10 seconds",
+) -> DataFrame:
+    """Every word message written row by row to a relational table, once however often it is delivered.
+
+    ``connect`` opens the database that has the table; without it a local session gets a
+    SQLite file. The table's key lets a replayed row change nothing.
+    """
+    connect = connect or local_database(spark, "word_rows", WORD_TABLE)
+    columns = ["partition", "offset", "event_time", "word", "n"]
+    rows = _stream(spark, data_dir, "words", stream).select(
+        "partition", "offset", F.date_format("timestamp", "yyyy-MM-dd HH:mm:ss.SSSSSS").alias("event_time"),
+        text_of("value").alias("word"), F.lit(1).alias("n"),
+    )
+    writer = DbApiRowWriter(connect, "INSERT OR IGNORE INTO words VALUES (?, ?, ?, ?, ?)", columns)
+    finish(stream_to_writer(rows, writer, checkpoint_folder(spark, "word_rows"), trigger=trigger))
+    found = read_rows(spark, connect, 'SELECT * FROM words WHERE "offset" % ? = ?', WORD_ROWS)
+    return found.withColumn("event_time", F.to_timestamp("event_time"))
 
 
 def _transaction_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -384,13 +465,15 @@ def _transaction_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def face_log_file_join(spark: SparkSession, data_dir: str) -> DataFrame:
+def face_log_file_join(
+    spark: SparkSession, data_dir: str, stream: DataFrame | None = None, trigger: str | None = None
+) -> DataFrame:
     """Streamed face logs matched against transaction-log files re-read by every batch."""
     folder = run_folder(spark, "face_file_pairs")
-    joins.join_with_files(
-        _stream(spark, data_dir, "scenario_log"), lambda: _transaction_log_lines(spark, data_dir),
-        f"{folder}/pairs", f"{folder}/checkpoint",
-    )
+    finish(joins.join_with_files(
+        _stream(spark, data_dir, "scenario_log", stream), lambda: _transaction_log_lines(spark, data_dir),
+        f"{folder}/pairs", f"{folder}/checkpoint", trigger,
+    ))
     return read_batches(spark, f"{folder}/pairs").drop("batch_id")
 
 
@@ -400,32 +483,34 @@ def _bsms_branch_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return split.groupBy(F.col("BranchID").alias("branch_id")).agg(F.count(F.lit(1)).alias("static_rows"))
 
 
-def _org_branches(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = _stream(spark, data_dir, "org_level")
+def _org_branches(spark: SparkSession, data_dir: str, stream: DataFrame | None) -> DataFrame:
+    rows = _stream(spark, data_dir, "org_level", stream)
     return rows.select(
         "partition", "offset", "timestamp",
         field(split_fields(text_of("value"), "|"), 6).alias("branch_id"),
     )
 
 
-def org_branch_batch_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def org_branch_batch_counts(
+    spark: SparkSession, data_dir: str, stream: DataFrame | None = None, trigger: str | None = None
+) -> DataFrame:
     """Per micro-batch, joined pairs of streamed organisation rows and filed BSMS lines per branch."""
     folder = run_folder(spark, "org_branch_batches")
-    joins.branch_pair_counts_per_batch(
-        _org_branches(spark, data_dir), lambda: _bsms_branch_counts(spark, data_dir),
-        f"{folder}/counts", f"{folder}/checkpoint",
-    )
+    finish(joins.branch_pair_counts_per_batch(
+        _org_branches(spark, data_dir, stream), lambda: _bsms_branch_counts(spark, data_dir),
+        f"{folder}/counts", f"{folder}/checkpoint", trigger,
+    ))
     return read_batches(spark, f"{folder}/counts").select(F.col("batch_id").cast("bigint"), "branch_id", "pairs")
 
 
-def org_branch_windowed_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def org_branch_windowed_counts(
+    spark: SparkSession, data_dir: str, stream: DataFrame | None = None, trigger: str | None = None
+) -> DataFrame:
     """Organisation rows joined with filed BSMS lines by branch, pairs counted in sliding windows."""
-    from branchflow.operators.relational import broadcast_if_small
-
     folder = run_folder(spark, "org_branch_windows")
     counts = joins.windowed_branch_pairs(
-        _org_branches(spark, data_dir), broadcast_if_small(_bsms_branch_counts(spark, data_dir)),
+        _org_branches(spark, data_dir, stream), _bsms_branch_counts(spark, data_dir),
         "10 seconds", "5 seconds", "5 seconds",
     )
-    windows.counts_to_folder(counts, f"{folder}/out", f"{folder}/checkpoint")
+    finish(windows.counts_to_folder(counts, f"{folder}/out", f"{folder}/checkpoint", trigger))
     return spark.read.parquet(f"{folder}/out")

@@ -5,18 +5,24 @@ Nothing is overwritten or deleted, so writing the same batch twice only adds
 identical candidates. Reading resolves every key to its winning candidate with
 an aggregation (``max_by`` over an order struct), which is partial-aggregated per
 task and therefore safe when one key is very hot.
+
+Every so many batches the winners so far are also written under ``<path>-compacted``;
+reads then take the latest of these and only the batches after it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BATCH = "batch_id"
 ORDER = "_order"
 DELETED = "_deleted"
+UPTO = "_upto"
+COMPACT_EVERY = 50
 
 
 def append_batch(df: DataFrame, path: str, batch_id: int) -> None:
@@ -24,8 +30,27 @@ def append_batch(df: DataFrame, path: str, batch_id: int) -> None:
     df.withColumn(BATCH, F.lit(batch_id).cast("long")).write.mode("append").partitionBy(BATCH).parquet(path)
 
 
-def read_batches(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
+def candidates(spark: SparkSession, path: str) -> DataFrame:
+    """The winners of the latest compaction, if there is one, and all batches after it."""
+    batches = spark.read.parquet(path)
+    try:
+        compacted = spark.read.parquet(f"{path}-compacted")
+    except AnalysisException:  # not compacted yet
+        return batches
+    upto = compacted.agg(F.max(UPTO)).first()[0]
+    return compacted.where(F.col(UPTO) == upto).drop(UPTO).unionByName(batches.where(F.col(BATCH) > upto))
+
+
+def _winners(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per key the candidate with the greatest (order, batch), deleted ones included."""
+    payload = [c for c in rows.columns if c not in keys]
+    return rows.groupBy(*keys).agg(F.max_by(F.struct(*payload), F.struct(ORDER, BATCH)).alias("_best")).select(*keys, "_best.*")
+
+
+def compact(spark: SparkSession, path: str, keys: Sequence[str], upto: int) -> None:
+    """Write the winners among all batches up to ``upto``; a replay writes the same rows again."""
+    rows = candidates(spark, path).where(F.col(BATCH) <= upto)
+    _winners(rows, keys).withColumn(UPTO, F.lit(upto).cast("long")).write.mode("append").partitionBy(UPTO).parquet(f"{path}-compacted")
 
 
 def upsert(
@@ -35,6 +60,7 @@ def upsert(
     order: Sequence[Column],
     batch_id: int,
     deleted: Column | None = None,
+    compact_every: int = COMPACT_EVERY,
 ) -> None:
     """Keep the latest row per key of this batch as a candidate for the store.
 
@@ -52,27 +78,11 @@ def upsert(
     best = F.max_by(F.struct(*payload, DELETED), ORDER).alias("_best")
     latest = candidates.groupBy(*keys).agg(best, F.max(ORDER).alias(ORDER)).select(*keys, "_best.*", ORDER)
     append_batch(latest, path, batch_id)
+    if batch_id and batch_id % compact_every == 0:
+        compact(df.sparkSession, path, keys, batch_id)
 
 
 def current(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:
     """The store's state: per key the candidate with the greatest (order, batch), deletes applied."""
-    stored = read_batches(spark, path)
-    payload = [c for c in stored.columns if c not in (*keys, ORDER, DELETED, BATCH)]
-    best = F.max_by(F.struct(*payload, DELETED), F.struct(ORDER, BATCH)).alias("_best")
-    state = stored.groupBy(*keys).agg(best).select(*keys, "_best.*")
-    return state.where(~F.col(DELETED)).drop(DELETED)
-
-
-
-def compact(spark: SparkSession, path: str, keys: Sequence[str], target: str) -> str:
-    """Write the store's resolved state as the first batch of a new store at ``target``.
-
-    Reads then touch one candidate per key instead of every batch written so
-    far; deleted keys are dropped. The old store is left as it is.
-    """
-    stored = read_batches(spark, path)
-    payload = [c for c in stored.columns if c not in (*keys, ORDER, DELETED, BATCH)]
-    best = F.max_by(F.struct(*payload, ORDER, DELETED), F.struct(ORDER, BATCH)).alias("_best")
-    state = stored.groupBy(*keys).agg(best).select(*keys, "_best.*").where(~F.col(DELETED))
-    append_batch(state, target, 0)
-    return target
+    state = _winners(candidates(spark, path), keys)
+    return state.where(~F.col(DELETED)).drop(DELETED, ORDER, BATCH)

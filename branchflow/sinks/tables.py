@@ -10,7 +10,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def _quote(name: str) -> str:
@@ -61,11 +60,23 @@ def overwrite_partitions(df: DataFrame, table: str) -> None:
     previous = spark.conf.get(key)
     spark.conf.set(key, "dynamic")
     try:
-        df.write.insertInto(table, overwrite=True)
+        _by_partition(df, _partition_columns(spark, table)).write.insertInto(table, overwrite=True)
     finally:
         spark.conf.set(key, previous)
 
 
+def _partition_columns(spark: SparkSession, table: str) -> list[str]:
+    return [c.name for c in spark.catalog.listColumns(table) if c.isPartition]
+
+
+def _by_partition(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Rows gathered by partition before they are written, so that partitions get few files.
+
+    Adaptive execution splits large partitions between tasks and merges small ones.
+    """
+    return df.hint("rebalance", *partition_by) if partition_by else df
+
+
 def create_table_as(
     df: DataFrame,
     table: str,
@@ -80,7 +91,7 @@ def create_table_as(
     Bucketing by a join or group key lets later jobs on that key skip the
     shuffle; each task writes at most ``buckets`` files per partition.
     """
-    writer = df.write.mode("errorifexists").format("parquet").option("path", location)
+    writer = _by_partition(df, partition_by).write.mode("errorifexists").format("parquet").option("path", location)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     if bucket_by:
@@ -88,18 +99,3 @@ def create_table_as(
         if sort_by:
             writer = writer.sortBy(*sort_by)
     writer.saveAsTable(table)
-
-
-def multi_insert(source: DataFrame, routes: dict[str, F.Column], persist: bool = True) -> None:
-    """Feed several tables from one read of the source, each with its own filter.
-
-    The source is persisted once so the scan runs a single time, and each route
-    is an append into an existing table by position.
-    """
-    cached = source.persist() if persist else source
-    try:
-        for table, predicate in routes.items():
-            cached.where(predicate).write.insertInto(table)
-    finally:
-        if persist:
-            cached.unpersist()

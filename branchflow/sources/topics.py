@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from branchflow.functions.records import ENVELOPE_SCHEMA
+from branchflow.operators.positions import row_positions
 from branchflow.sources.tables import read_table
 
 
@@ -38,27 +39,22 @@ def stream_envelopes(
     return df.where(F.col("topic") == F.lit(topic)) if topic else df
 
 
-def mirror_to_folder_topic(envelopes: DataFrame, path: str, max_records_per_file: int) -> None:
-    """Copy topic records unchanged into a folder topic of bounded files.
+def mirror_to_folder_topic(envelopes: DataFrame, path: str, max_records_per_partition: int) -> None:
+    """Copy topic records unchanged into a folder topic that can be read at a steady pace.
 
-    Each file holds at most ``max_records_per_file`` records (sorted by topic,
-    partition and offset inside each writing task), so a file stream reading
-    one file per trigger takes at most that many records of any partition per
-    batch. Sorting keeps each file's topic range narrow, so a topic filter
-    skips most row groups.
+    Each file holds the next ``max_records_per_partition`` records of every partition, so a
+    stream that takes one file per trigger drains all partitions side by side.
     """
-    (
-        envelopes.sortWithinPartitions("topic", "partition", "offset")
-        .write.option("maxRecordsPerFile", str(max_records_per_file))
-        .parquet(path)
-    )
+    numbered = row_positions(envelopes, ["topic", "partition"], [F.col("offset").asc(), F.col("timestamp").asc()])
+    part = F.floor(F.col("_pos") / F.lit(max_records_per_partition))
+    numbered.withColumn("_part", part).drop("_pos").repartition("_part").write.partitionBy("_part").parquet(path)
 
 
 def stream_folder_topic(
     spark: SparkSession, path: str, topic: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """A folder topic written by :func:`mirror_to_folder_topic` as a stream."""
-    reader = spark.readStream.schema(ENVELOPE_SCHEMA).format("parquet")
+    reader = spark.readStream.schema(ENVELOPE_SCHEMA).format("parquet").option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     df = reader.load(path)

@@ -2,8 +2,9 @@
 
 * within a batch (``foreachBatch``): pairs whose two records land in different
   batches are missed, by design of that mode;
-* stream-stream: Spark keeps both sides in state; watermarks plus an event-time
-  bound let it drop state that can no longer match;
+* stream-stream: Spark keeps both sides in state, so a pair is found whichever batches
+  its records arrive in; a watermark and a bound on their distance in time are optional
+  and let it drop old state at the price of later pairs;
 * stream-static: the static side is re-read by every batch, so changed files
   are seen; the static side is pre-aggregated where only counts are needed.
 """
@@ -14,10 +15,10 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from branchflow.functions.records import field, split_fields, text_of
 from branchflow.operators.messages import FACE_PREFIX, TRANSACTION_PREFIX
-from branchflow.operators.relational import broadcast_if_small
 from branchflow.streaming.runner import run, write_batch
 
 FACE_FIELDS, FACE_KEY_AT = 32, 21
@@ -60,7 +61,7 @@ def join_pairs(face: DataFrame, trans: DataFrame) -> DataFrame:
     return f.join(t, F.col("f.scenario_instance_id") == F.col("t.scenario_instance_id")).select(*pair_columns())
 
 
-def join_within_batches(stream: DataFrame, path: str, checkpoint: str, trigger: str | None = None) -> None:
+def join_within_batches(stream: DataFrame, path: str, checkpoint: str, trigger: str | None = None) -> StreamingQuery:
     """Per micro-batch: split the scenario topic and join face and transaction records of that batch."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -68,18 +69,20 @@ def join_within_batches(stream: DataFrame, path: str, checkpoint: str, trigger:
         write_batch(join_pairs(faces(batch), transactions(batch)), path, batch_id)
         batch.unpersist()
 
-    run(stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint), trigger)
+    return run(stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint), trigger)
 
 
-def stream_pairs(stream: DataFrame, delay: str = "10 minutes", within: str | None = "1 hour") -> DataFrame:
+def stream_pairs(stream: DataFrame, delay: str | None = None, within: str | None = None) -> DataFrame:
     """Face and transaction records joined across batches (append mode).
 
-    Both sides carry a watermark; with ``within`` the pair's message times may
-    differ by at most that interval, which lets Spark drop state older than
-    the watermark minus the interval. ``within=None`` keeps all state.
+    By default every pair is found and all records stay in state. ``delay`` is a watermark
+    on both sides and ``within`` the longest time between a pair's messages; together they
+    let Spark forget older records, and pairs beyond them are then lost.
     """
-    face = faces(stream).withWatermark("timestamp", delay).alias("f")
-    trans = transactions(stream).withWatermark("timestamp", delay).alias("t")
+    face, trans = faces(stream), transactions(stream)
+    if delay is not None:
+        face, trans = face.withWatermark("timestamp", delay), trans.withWatermark("timestamp", delay)
+    face, trans = face.alias("f"), trans.alias("t")
     condition = F.col("f.scenario_instance_id") == F.col("t.scenario_instance_id")
     if within is not None:
         condition = condition & F.col("t.timestamp").between(
@@ -88,18 +91,43 @@ def stream_pairs(stream: DataFrame, delay: str = "10 minutes", within: str | Non
     return face.join(trans, condition).select(*pair_columns())
 
 
-def pair_counts_per_batch(pairs: DataFrame, path: str, checkpoint: str, trigger: str | None = None) -> None:
-    """Store each batch's pair count per scenario instance; totals are sums over batches."""
+def side_counts_per_batch(stream: DataFrame, path: str, checkpoint: str, trigger: str | None = None) -> StreamingQuery:
+    """Store how many face and transaction records each batch has per scenario instance."""
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch.groupBy("scenario_instance_id").agg(F.count(F.lit(1)).alias("pairs")), path, batch_id)
+    def write(batch: DataFrame, batch_id: int) -> StreamingQuery:
+        face, trans = faces(batch).withColumn("faces", F.lit(1)), transactions(batch).withColumn("transactions", F.lit(1))
+        both = face.unionByName(trans, allowMissingColumns=True).where(F.col("scenario_instance_id").isNotNull())
+        counts = both.groupBy("scenario_instance_id").agg(
+            F.count("faces").alias("faces"), F.count("transactions").alias("transactions"), F.min("timestamp").alias("first_at")
+        )
+        write_batch(counts, path, batch_id)
+
+    return run(stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint), trigger)
+
+
+def pair_counts(side_counts: DataFrame) -> DataFrame:
+    """Pairs per scenario instance: its face records times its transaction records so far.
 
-    run(pairs.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint), trigger)
+    No pair is formed and no record kept, so the cost follows the records, not the pairs.
+    """
+    pairs = (F.sum("faces") * F.sum("transactions")).alias("pairs")
+    return side_counts.groupBy("scenario_instance_id").agg(pairs).where("pairs > 0")
+
+
+def unpaired(side_counts: DataFrame) -> DataFrame:
+    """Scenario instances with records of only one kind so far, and which kind is missing."""
+    totals = side_counts.groupBy("scenario_instance_id").agg(
+        F.sum("faces").alias("faces"), F.sum("transactions").alias("transactions"), F.min("first_at").alias("first_at")
+    )
+    missing = F.when(F.col("faces") == 0, "face").when(F.col("transactions") == 0, "transaction")
+    return totals.withColumn("missing", missing).where("missing IS NOT NULL").select(
+        "scenario_instance_id", "missing", (F.col("faces") + F.col("transactions")).alias("records"), "first_at"
+    )
 
 
 def join_with_files(
     stream: DataFrame, read_files: Callable[[], DataFrame], path: str, checkpoint: str, trigger: str | None = None
-) -> None:
+) -> StreamingQuery:
     """Face records of each batch matched with the file side as it is when the batch runs."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -111,12 +139,12 @@ def join_with_files(
         )
         write_batch(pairs, path, batch_id)
 
-    run(stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint), trigger)
+    return run(stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint), trigger)
 
 
 def branch_pair_counts_per_batch(
     stream: DataFrame, static_counts: Callable[[], DataFrame], path: str, checkpoint: str, trigger: str | None = None
-) -> None:
+) -> StreamingQuery:
     """Per batch: joined (stream row, static row) pairs per branch.
 
     The static side is counted per branch first (re-read each batch), so the
@@ -124,11 +152,10 @@ def branch_pair_counts_per_batch(
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        counts = broadcast_if_small(static_counts())
-        pairs = batch.join(counts, "branch_id").groupBy("branch_id").agg(F.sum("static_rows").alias("pairs"))
+        pairs = batch.join(static_counts(), "branch_id").groupBy("branch_id").agg(F.sum("static_rows").alias("pairs"))
         write_batch(pairs, path, batch_id)
 
-    run(stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint), trigger)
+    return run(stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint), trigger)
 
 
 def windowed_branch_pairs(

@@ -29,15 +29,21 @@ def with_trigger(writer: DataStreamWriter, trigger: str | None) -> DataStreamWri
 
 
 def run(writer: DataStreamWriter, trigger: str | None = None) -> StreamingQuery:
-    """Start a query; drain all available input, then stop it after the batch in flight.
+    """Start a query on its trigger and leave it running, or drain what is there without one.
 
-    With a processing-time trigger the query keeps its cadence while draining
-    and is then stopped cleanly; with no trigger it ends by itself.
+    With an interval such as ``"10 seconds"`` the query goes on until it is stopped; the
+    caller gets it back at once. Without a trigger it ends by itself, and its error, if
+    any, is raised here.
     """
     query = with_trigger(writer, trigger).start()
     if trigger is None:
         query.awaitTermination()
-    else:
+    return query
+
+
+def finish(query: StreamingQuery) -> StreamingQuery:
+    """Let a query process what has arrived so far, then stop it cleanly; raises its error."""
+    if query.isActive:
         query.processAllAvailable()
         query.stop()
     if query.exception() is not None:

@@ -12,6 +12,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from branchflow.functions.records import text_of
 from branchflow.sinks import keyed
@@ -35,18 +36,18 @@ def sliding_counts(
     )
 
 
-def counts_to_folder(counts: DataFrame, path: str, checkpoint: str, trigger: str | None = None) -> None:
+def counts_to_folder(counts: DataFrame, path: str, checkpoint: str, trigger: str | None = None) -> StreamingQuery:
     """Append closed-window counts to a Parquet folder (exactly once, via the file sink's log)."""
-    run(
+    return run(
         counts.writeStream.outputMode("append").format("parquet").option("path", path)
         .option("checkpointLocation", checkpoint),
         trigger,
     )
 
 
-def complete_counts_to_folder(counts: DataFrame, path: str, checkpoint: str, trigger: str | None = None) -> None:
+def complete_counts_to_folder(counts: DataFrame, path: str, checkpoint: str, trigger: str | None = None) -> StreamingQuery:
     """Complete mode: every batch writes the whole current result as that batch's snapshot."""
-    run(
+    return run(
         counts.writeStream.outputMode("complete")
         .foreachBatch(lambda batch, batch_id: write_batch(batch, path, batch_id))
         .option("checkpointLocation", checkpoint),
@@ -63,7 +64,7 @@ def latest_snapshot(batches: DataFrame) -> DataFrame:
 def counts_to_hashes(
     counts: DataFrame, key: Column, field: Column, value: Column, store: str, checkpoint: str,
     trigger: str | None = None,
-) -> None:
+) -> StreamingQuery:
     """Update mode: upsert changed counts on (key, field) of a keyed store each batch.
 
     Counts only grow, so the greatest value (then the latest batch) wins; a
@@ -74,4 +75,4 @@ def counts_to_hashes(
         rows = batch.select(key.alias("key"), field.alias("field"), value.alias("value"), F.col("n"))
         keyed.upsert(rows, store, ["key", "field"], [F.col("n")], batch_id)
 
-    run(counts.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint), trigger)
+    return run(counts.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint), trigger)

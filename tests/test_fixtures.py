@@ -12,12 +12,12 @@ from branchflow.operators import journal as journal_ops
 from branchflow.operators import reports, windows
 from branchflow.operators.messages import offset_audit
 
-PV = [1, 5, 7, 3, 2, 4, 4]
+PV = [3, 9, 9, 1, 6, 2, 8]
 
 
 @pytest.fixture()
 def page_views(spark):
-    rows = [("cookie1", f"2015-04-{10 + i}", pv) for i, pv in enumerate(PV)]
+    rows = [("c-7", f"2022-03-{10 + i}", pv) for i, pv in enumerate(PV)]
     return spark.createDataFrame(rows, "cookie_id string, create_time string, pv int")
 
 
@@ -28,19 +28,19 @@ def by_day(df, col):
 def test_rankings(page_views):
     out = windows.rankings(page_views, ["cookie_id"], ["pv", "create_time"],
                            [F.col("pv").asc_nulls_first(), F.col("create_time").asc()])
-    assert by_day(out, "rn") == [1, 6, 7, 3, 2, 4, 5]
+    assert by_day(out, "rn") == [3, 6, 7, 1, 4, 2, 5]
     out = windows.rankings(page_views, ["cookie_id"], ["pv"], [F.col("pv").asc()])
-    assert by_day(out, "rk") == [1, 6, 7, 3, 2, 4, 4]
-    assert by_day(out, "drk") == [1, 5, 6, 3, 2, 4, 4]
+    assert by_day(out, "rk") == [3, 6, 6, 1, 4, 2, 5]
+    assert by_day(out, "drk") == [3, 6, 6, 1, 4, 2, 5]
 
 
 def test_framed_sums(page_views):
     out = windows.framed_sums(page_views, ["cookie_id"], ["create_time"], [F.col("create_time").asc()], "pv")
-    assert by_day(out, "run_rows") == [1, 6, 13, 16, 18, 22, 26]
-    assert by_day(out, "total") == [26] * 7
-    assert by_day(out, "back3") == [1, 6, 13, 16, 17, 16, 13]
-    assert by_day(out, "back3_ahead1") == [6, 13, 16, 18, 21, 20, 13]
-    assert by_day(out, "to_end") == [26, 25, 20, 13, 10, 8, 4]
+    assert by_day(out, "run_rows") == [3, 12, 21, 22, 28, 30, 38]
+    assert by_day(out, "total") == [38] * 7
+    assert by_day(out, "back3") == [3, 12, 21, 22, 25, 18, 17]
+    assert by_day(out, "back3_ahead1") == [12, 21, 22, 28, 27, 26, 17]
+    assert by_day(out, "to_end") == [38, 35, 26, 17, 16, 10, 8]
 
 
 def test_ntiles(page_views):
@@ -140,3 +140,24 @@ def test_pin_outside_partitions_is_rejected(spark):
 
     with pytest.raises(ValueError):
         route_partition(F.col("k"), 1)
+
+
+def test_catalog_scan_of_one_partition_and_inline_rows(spark, tmp_path):
+    from branchflow.session import ensure_database, run_table_name
+    from branchflow.sinks.tables import create_table, insert_partition
+    from branchflow.sources.tables import inline_table, scan_table
+
+    ensure_database(spark)
+    table = run_table_name("scanned")
+    create_table(spark, table, "name string, day string", str(tmp_path / "t"), partition_by=["day"])
+    insert_partition(inline_table(spark, [("a",), ("b",)], "name string"), table, {"day": "1"})
+    insert_partition(inline_table(spark, [("c",)], "name string"), table, {"day": "2"})
+    assert sorted(r.name for r in scan_table(spark, table, {"day": "1"}).collect()) == ["a", "b"]
+
+
+def test_preview_takes_all_rows(spark, tmp_path):
+    from branchflow.streaming.runner import preview
+
+    spark.createDataFrame([("a",), ("b",)], "word string").write.parquet(str(tmp_path / "in"))
+    query = preview(spark.readStream.schema("word string").parquet(str(tmp_path / "in")))
+    assert not query.isActive and sum(p.numInputRows for p in query.recentProgress) == 2

@@ -155,3 +155,40 @@ def test_approx_duration_quantiles_within_rank_error(spark, duck_sf01, sf01):
         for q, est in ((0.5, got[branch].p50), (0.9, got[branch].p90)):
             ranks = [i for i, v in enumerate(vals) if v == est]
             assert ranks and min(abs(i - q * n) for i in ranks) <= max(0.01 * n, 1)
+
+
+def test_sample_does_not_depend_on_file_splits(spark, sf01):
+    def rows():
+        return sorted(map(repr, jt.journal_sample(spark, sf01, fraction=0.05).collect()))
+
+    whole = rows()
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "64k")
+    try:
+        assert rows() == whole and len(whole) > 50
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+
+
+def test_partitions_get_few_files(spark, tmp_path):
+    from branchflow.session import ensure_database, run_table_name
+    from branchflow.sinks.tables import create_table_as, overwrite_partitions
+
+    ensure_database(spark)
+    table, folder = run_table_name("few_files"), tmp_path / "table"
+    df = spark.range(20_000, numPartitions=40).selectExpr("id", "cast(id % 5 as string) AS day")
+    create_table_as(df, table, str(folder), partition_by=["day"])
+    overwrite_partitions(df.where("day < '3'"), table)
+    for day in range(5):
+        assert 1 <= len(list((folder / f"day={day}").glob("*.parquet"))) <= 2
+    assert spark.table(table).count() == 20_000
+
+
+def test_no_passed_rows_leaves_an_empty_clean_table(spark, tmp_path):
+    from branchflow.session import run_table_name
+
+    bad = spark.createDataFrame([(None,) * 17], jt.JOURNAL_COLUMNS)
+    bad.write.parquet(str(tmp_path / "journal.parquet"))
+    clean = run_table_name("clean")
+    assert jt.journal_quarantine(spark, str(tmp_path), clean_table=clean).count() == 1
+    assert spark.table(clean).count() == 0

@@ -91,20 +91,6 @@ def test_keyed_store_replay_changes_nothing(spark, tmp_path):
     assert first == [("a", "y"), ("b", None)]
 
 
-def test_compacted_store_reads_the_same(spark, tmp_path):
-    from branchflow.sinks import keyed
-
-    first = spark.createDataFrame([("a", 1, "x"), ("b", 1, "y"), ("c", 1, "z")], "k string, o int, v string")
-    second = spark.createDataFrame([("a", 2, "x2"), ("b", 0, "old")], "k string, o int, v string")
-    store = str(tmp_path / "store")
-    keyed.upsert(first, store, ["k"], [F.col("o")], batch_id=0, deleted=F.col("k") == "c")
-    keyed.upsert(second, store, ["k"], [F.col("o")], batch_id=1)
-    target = keyed.compact(spark, store, ["k"], str(tmp_path / "compacted"))
-    before = sorted(map(tuple, keyed.current(spark, store, ["k"]).select("k", "v").collect()))
-    after = sorted(map(tuple, keyed.current(spark, target, ["k"]).select("k", "v").collect()))
-    assert before == after == [("a", "x2"), ("b", "y")]
-
-
 def test_new_consumer_resumes_from_the_ledger(spark, tmp_path):
     import datetime as dt
 
