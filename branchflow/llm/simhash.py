@@ -136,9 +136,9 @@ def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text", shin
     words share fingerprint 0. A NULL key is only matched by its fingerprint.
     """
     prints = stored(with_fingerprints(df.select(key, text), text, shingle_words).select(key, "fingerprint"), "fingerprints")
-    points = prints.groupBy("fingerprint").agg(F.min(key).alias("first"))
+    points = stored(prints.groupBy("fingerprint").agg(F.min(key).alias("first")), "fingerprints")
     n = points.count()
-    sample = points.select("fingerprint").orderBy(F.xxhash64("fingerprint")).limit(SAMPLE_SIZE)
+    sample = points.select("fingerprint").where(F.pmod(F.xxhash64("fingerprint"), F.lit(max(1, n))) < SAMPLE_SIZE)
     shards = -(-n // SHARD_SIZE)
     tree = build_tree(np.array([r[0] for r in sample.collect()], np.int64).view(np.uint64), shards)
 
@@ -167,6 +167,7 @@ def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text", shin
     kind = df.schema[key].dataType.simpleString()
     found = components(by_shard.applyInArrow(links, f"node {kind}, root {kind}"))
     roots = points.join(found, F.col("first") == F.col("node"), "left").select("fingerprint", F.coalesce("root", "first").alias("component_id"))
+    roots = stored(roots, "fingerprints")  # read from files, both sides are shuffled by this join alone, and Spark can split a hot fingerprint
     return prints.join(roots, "fingerprint").select(key, "fingerprint", "component_id")
 
 
