@@ -10,13 +10,13 @@ it is the only one whose neighbouring pieces the merges would have left apart.
 from __future__ import annotations
 
 import os
-import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2
@@ -24,13 +24,17 @@ from sentencepiece import sentencepiece_model_pb2
 from branchflow.sources.tables import read_table
 
 SPACE = "▁"
-WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 UNIGRAM, MERGES = 1, 2
 # Characters of text segmented at once.
 BATCH_CHARS = 4_000_000
+# Words that advance together; their arrays stay in a processor's cache.
+GROUP_WORDS = 32_768
+# Words whose pieces are remembered from one such batch to the next.
+MOST_WORDS = 400_000
 UNKNOWN_PENALTY = 10.0
 BASE = 0x9E3779B97F4A7C15
 SIEVE_BITS = 20
+BUCKET_BITS = 17
 NO_MERGE = np.iinfo(np.int64).max
 
 
@@ -41,10 +45,46 @@ def _code_points(text: str) -> np.ndarray:
 def _key(piece: str) -> int:
     key = 0
     for char in piece:
-        key = (key * BASE + ord(char) + 1) % 2**64
+        key = (key + ord(char) + 1) * BASE % 2**64
     return key
 
 
+@dataclass(frozen=True)
+class KeyTable:
+    """Values by sorted 64-bit keys. The keys are hashes, so their leading bits tell about where one is."""
+
+    keys: np.ndarray
+    values: np.ndarray
+    sieve: np.ndarray  # which leading bits occur at all
+    first: np.ndarray  # place of the first key of each bucket
+    most: int  # keys in the fullest bucket
+
+    @classmethod
+    def build(cls, keys: np.ndarray, values: np.ndarray) -> KeyTable:
+        order = np.argsort(keys)
+        keys, values = keys[order], values[order]
+        sieve = np.zeros(1 << SIEVE_BITS, bool)
+        sieve[keys >> np.uint64(64 - SIEVE_BITS)] = True
+        buckets = np.bincount((keys >> np.uint64(64 - BUCKET_BITS)).astype(np.int64), minlength=1 << BUCKET_BITS)
+        first = (np.cumsum(buckets) - buckets).astype(np.int32)
+        end = np.full(1, np.iinfo(np.uint64).max, np.uint64)
+        return cls(np.concatenate([keys, end]), np.append(values, 0), sieve, first, int(buckets.max()))
+
+    def find(self, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which of the wanted keys are there, and their values."""
+        rows = np.flatnonzero(self.sieve[wanted >> np.uint64(64 - SIEVE_BITS)])
+        wanted = wanted[rows]
+        at = self.first[wanted >> np.uint64(64 - BUCKET_BITS)]
+        for _ in range(self.most):
+            at += self.keys[at] < wanted
+        same = self.keys[at] == wanted
+        return rows[same], self.values[at[same]]
+
+
+def _pair_key(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    return (a.astype(np.uint64) << np.uint64(32) | b.astype(np.uint64)) * np.uint64(BASE)
+
+
 def _last_merge(piece: str, score: dict[str, float]) -> tuple[str, str] | None:
     """The final merge that makes a piece from its characters, or None if merging ends elsewhere."""
     parts = list(piece)
@@ -66,29 +106,21 @@ class PieceModel:
     kind: int
     surfaces: list[bytes]
     first_byte: int  # id of the piece for byte 0; those of the other bytes follow
-    keys: np.ndarray  # sorted substring hashes of the pieces
-    ids: np.ndarray
-    sieve: np.ndarray  # which leading bits occur among the keys
+    pieces: KeyTable  # ids by the hash of a piece's characters
+    merges: KeyTable  # order of a merge by its two parts
     longest: int
     neighbours: np.ndarray  # sorted pairs of characters that some piece holds side by side
     scores: np.ndarray
     rank: np.ndarray  # order of the merge that makes a piece, -1 for single characters
     left: np.ndarray
     right: np.ndarray
-    merge_keys: np.ndarray  # sorted (left, right) of all merges
-    merge_ranks: np.ndarray
+    seen: np.ndarray  # pairs of pieces decided lately, each at the place that its leading bits name
+    answers: np.ndarray
 
     @property
     def unknown(self) -> int:
         return len(self.surfaces)
 
-    def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Rows whose hash is a piece's key, and the pieces."""
-        rows = np.flatnonzero(self.sieve[hashes >> np.uint64(64 - SIEVE_BITS)])
-        at = np.minimum(np.searchsorted(self.keys, hashes[rows]), len(self.keys) - 1)
-        same = self.keys[at] == hashes[rows]
-        return rows[same], self.ids[at[same]]
-
     def stay_apart(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         """Whether merging the text of two pieces gives these two again.
 
@@ -99,9 +131,9 @@ class PieceModel:
         apart, rows = np.ones(len(a), bool), np.arange(len(a))
         limit = np.full(len(a), NO_MERGE)
         while len(rows):
-            key = a.astype(np.int64) * (self.unknown + 1) + b
-            at = np.minimum(np.searchsorted(self.merge_keys, key), len(self.merge_keys) - 1)
-            joined = (self.merge_keys[at] == key) & (2 * self.merge_ranks[at] < limit)
+            both, order = self.merges.find(_pair_key(a, b))
+            joined = np.zeros(len(a), bool)
+            joined[both] = 2 * order < limit[both]
             apart[rows[joined]] = False
             more = ~joined & ((self.rank[a] >= 0) | (self.rank[b] >= 0))
             rows, a, b = rows[more], a[more], b[more]
@@ -115,7 +147,14 @@ class PieceModel:
         if self.kind == UNIGRAM:
             return self.scores[piece]
         gain, inside = np.zeros(len(piece), np.float32), np.flatnonzero(before >= 0)
-        gain[inside[~self.stay_apart(before[inside], piece[inside])]] = -np.inf
+        before, piece = before[inside], piece[inside]
+        key = _pair_key(before, piece)
+        place = key >> np.uint64(64 - SIEVE_BITS)
+        new = np.flatnonzero(self.seen[place] != key)
+        apart = self.answers[place]
+        apart[new] = self.stay_apart(before[new], piece[new])
+        self.seen[place[new]], self.answers[place[new]] = key[new], apart[new]
+        gain[inside[~apart]] = -np.inf
         return gain
 
     def segment(self, chars: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -125,17 +164,20 @@ class PieceModel:
         best[:, 0] = 0
         last, step = np.full((words, length + 1), -1, np.int32), np.zeros((words, length + 1), np.int32)
         for end in range(1, length + 1):
-            hashes, power = np.zeros(words, np.uint64), 1
+            hashes, power, options = np.zeros(words, np.uint64), BASE, []
             for size in range(1, min(end, self.longest) + 1):
                 hashes += (chars[:, end - size] + np.uint64(1)) * np.uint64(power)
                 power = power * BASE % 2**64
-                rows, pieces = self.find(hashes)
-                if size == 1:
-                    known = np.full(words, self.unknown, np.int32)
-                    known[rows] = pieces
-                    rows, pieces = np.arange(words), known
+                options.append((size, *self.pieces.find(hashes)))
+            known = np.full(words, self.unknown, np.int32)
+            known[options[0][1]] = options[0][2]
+            options[0] = 1, np.arange(words), known
+            for size, rows, pieces in reversed(options):  # of equal scores, the longer last piece wins
+                if self.kind == MERGES:  # only one can be right
+                    still = last[rows, end] < 0
+                    rows, pieces = rows[still], pieces[still]
                 total = best[rows, end - size] + self.gains(last[rows, end - size], pieces)
-                better = (total >= best[rows, end]) & (total > -np.inf)  # of equal scores, the longer last piece
+                better = total > best[rows, end]
                 rows = rows[better]
                 best[rows, end], last[rows, end], step[rows, end] = total[better], pieces[better], size
         found, at, rows = np.full((words, length), -1, np.int32), np.full(words, length), np.arange(words)
@@ -154,14 +196,17 @@ class PieceModel:
         starts = np.zeros(len(chars) + 1, bool)
         ends = np.cumsum([len(word) for word in words])
         starts[[0, *ends]] = True
-        starts[1:-1] |= ~np.isin(chars[:-1] << np.uint64(32) | chars[1:], self.neighbours)
+        pairs = chars[:-1] << np.uint64(32) | chars[1:]
+        at = np.minimum(np.searchsorted(self.neighbours, pairs), len(self.neighbours) - 1)
+        starts[1:-1] |= self.neighbours[at] != pairs
         first = np.flatnonzero(starts)
         lengths = np.diff(first)
         counts, parts = np.zeros(len(lengths), np.int64), []
         for length in np.unique(lengths):
-            rows = np.flatnonzero(lengths == length)
-            found, counts[rows] = self.segment(chars[first[rows][:, None] + np.arange(length)])
-            parts.append((rows, found))
+            alike = np.flatnonzero(lengths == length)
+            for rows in np.split(alike, range(GROUP_WORDS, len(alike), GROUP_WORDS)):
+                found, counts[rows] = self.segment(chars[first[rows][:, None] + np.arange(length)])
+                parts.append((rows, found))
         offsets = np.concatenate([[0], np.cumsum(counts)])
         ids = np.empty(offsets[-1], np.int32)
         for rows, found in parts:
@@ -183,22 +228,44 @@ class PieceModel:
             ids, offsets = longer, moved[offsets]
         return pa.array(offsets.astype(np.int32)), pa.array(ids)
 
-    def encode(self, texts: Sequence[str | None]) -> Iterator[np.ndarray]:
-        """The ids of each text; none for NULL and for an empty text."""
-        for start, end in _slices([len(t or "") for t in texts]):
-            words = [WORD.findall(SPACE + t.replace(" ", SPACE)) if t else [] for t in texts[start:end]]
-            number: dict[str, int] = {}
-            which = [number.setdefault(word, len(number)) for text in words for word in text]
-            found = self.encode_words(list(number)).take(pa.array(which, pa.int64())) if number else pa.array([], pa.list_(pa.int32()))
-            ids, offsets = found.flatten().to_numpy(), np.concatenate([[0], np.cumsum(found.value_lengths().to_numpy())]).astype(np.int64)
-            bounds = offsets[np.cumsum([0, *map(len, words)])]
-            yield from (ids[a:b] for a, b in pairwise(bounds))
+    def encode(self, texts: pa.Array) -> pa.Array:
+        """The ids of each text as a list; none for NULL and for an empty text."""
+        nothing = pa.array([], pa.list_(pa.int32()))
+        number: dict[str, int] = {}
+        known = nothing
+        found = [nothing]
+        for start, end in _slices(pc.fill_null(pc.utf8_length(texts), 0).to_numpy(zero_copy_only=False)):
+            words, bounds = _words(texts[start:end])
+            words = words.dictionary_encode()
+            distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
+            new = [word for word in distinct if word not in number]
+            if new:
+                number.update(zip(new, range(len(number), len(number) + len(new)), strict=True))
+                known = pa.concat_arrays([known, self.encode_words(new)])
+            which = np.fromiter(map(number.__getitem__, distinct), np.int64, len(distinct))[words.indices.to_numpy()]
+            pieces = known.take(pa.array(which))
+            offsets = np.concatenate([[0], np.cumsum(pieces.value_lengths().to_numpy())]).astype(np.int32)
+            found.append(pa.ListArray.from_arrays(pa.array(offsets[bounds]), pieces.flatten()))
+            if len(number) > MOST_WORDS:
+                number, known = {}, nothing
+        return pa.concat_arrays(found)
 
     def decode(self, ids: Sequence[int]) -> str:
         """The text of a list of ids; bytes that are no UTF-8 become replacement characters."""
         return b"".join([self.surfaces[i] for i in ids]).decode("utf-8", "replace").removeprefix(" ")
 
 
+def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The words of all texts, each with the spaces before it, and where each text's words begin and end."""
+    marked = pc.replace_substring(texts.cast(pa.large_string()), " ", SPACE)
+    start, between = pa.scalar(SPACE, pa.large_string()), pa.scalar("", pa.large_string())
+    marked = pc.if_else(pc.equal(marked, ""), None, pc.binary_join_element_wise(start, marked, between))
+    private = map(chr, range(0xE000, 0xF900))
+    cut = next(char for char in private if not pc.any(pc.match_substring(marked, char)).as_py())
+    lists = pc.split_pattern(pc.replace_substring_regex(marked, f"([^{SPACE}]){SPACE}", rf"\1{cut}{SPACE}"), cut)
+    return lists.flatten(), np.concatenate([[0], np.cumsum(pc.fill_null(lists.value_lengths(), 0).to_numpy(zero_copy_only=False))])
+
+
 def _slices(sizes: Sequence[int]) -> Iterator[tuple[int, int]]:
     """Consecutive ranges of texts with at most ``BATCH_CHARS`` characters, or one longer text."""
     start = total = 0
@@ -235,34 +302,26 @@ def prepare(serialized: bytes) -> PieceModel:
             i = number[piece]
             rank[i], left[i], right[i] = order[score[piece]], number.get(parts[0], size), number.get(parts[1], size)
     made = np.flatnonzero(rank >= 0)
-    merge_keys = left[made] * (size + 1) + right[made]
-    by_merge = np.argsort(merge_keys)
-
     usable = [piece for piece in number if merges.get(piece, True)]
     keys = np.array([_key(piece) for piece in usable], np.uint64)
-    by_key = np.argsort(keys)
-    sieve = np.zeros(1 << SIEVE_BITS, bool)
-    sieve[keys >> np.uint64(64 - SIEVE_BITS)] = True
     pairs = {ord(a) << 32 | ord(b) for piece in usable for a, b in pairwise(piece)}
     return PieceModel(
         kind=kind,
         surfaces=[bytes([int(p.piece[3:5], 16)]) if p.type == byte else p.piece.replace(SPACE, " ").encode() if p.type == normal else b"" for p in model.pieces],
         first_byte=next(i for i, p in enumerate(model.pieces) if p.type == byte),
-        keys=keys[by_key], ids=np.array([number[p] for p in usable], np.int32)[by_key], sieve=sieve,
+        pieces=KeyTable.build(keys, np.array([number[p] for p in usable], np.int32)),
+        merges=KeyTable.build(_pair_key(left[made], right[made]), rank[made]),
         longest=max(map(len, usable)), neighbours=np.array(sorted(pairs), np.uint64),
         scores=np.array([p.score for p in model.pieces] + [min(score.values()) - UNKNOWN_PENALTY], np.float32),
         rank=rank, left=left, right=right,
-        merge_keys=np.concatenate([[-1], merge_keys[by_merge]]), merge_ranks=np.concatenate([[0], rank[made][by_merge]]),
+        seen=np.zeros(1 << SIEVE_BITS, np.uint64), answers=np.zeros(1 << SIEVE_BITS, bool),
     )
 
 
 def encoded(text: Column, model: PieceModel) -> Column:
     """The piece ids of each text as an array."""
 
-    def batch(texts: pa.Array) -> pa.Array:
-        return pa.array(model.encode(texts.to_pylist()), pa.list_(pa.int32()))
-
-    return F.arrow_udf(batch, "array<int>")(text)
+    return F.arrow_udf(model.encode, "array<int>")(text)
 
 
 def decoded(ids: Column, model: PieceModel) -> Column:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 
+import pyarrow as pa
 import pytest
 import sentencepiece
 from sentencepiece import sentencepiece_model_pb2
@@ -45,7 +46,7 @@ def unigram_model() -> bytes:
 
 
 def assert_same(own: pieces.PieceModel, library: sentencepiece.SentencePieceProcessor, texts: list[str]) -> None:
-    found = [ids.tolist() for ids in own.encode(texts)]
+    found = own.encode(pa.array(texts, pa.string())).to_pylist()
     assert found == library.encode(texts, num_threads=1)
     assert [own.decode(ids) for ids in found] == [text.replace("▁", " ") for text in texts]
 
