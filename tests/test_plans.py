@@ -9,7 +9,7 @@ import pytest
 
 from branchflow.operators import reports
 from branchflow.plans import branches, files, journal_reports, journal_tables, lineage, memberships, messages
-from branchflow.plans import sql_reports, window_reports
+from branchflow.plans import service_reports, sql_reports, window_reports
 from tests.conftest import data_root
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas", "PythonUDF")
@@ -30,7 +30,7 @@ def test_one_day_report_prunes_partitions(spark, tmp_path):
 
 def batch_jobs():
     for module in (journal_reports, journal_tables, window_reports, branches, memberships, messages, files,
-                   lineage, sql_reports):
+                   lineage, sql_reports, service_reports):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if fn.__module__ != module.__name__ or name.startswith("_"):
                 continue
