@@ -30,7 +30,8 @@ BATCH_CHARS = 4_000_000
 # Words that advance together; their arrays stay in a processor's cache.
 GROUP_WORDS = 32_768
 # Words whose pieces are remembered from one such batch to the next.
-MOST_WORDS = 400_000
+MOST_WORDS = 200_000
+WORDS_AT_ONCE = 50_000
 UNKNOWN_PENALTY = 10.0
 BASE = 0x9E3779B97F4A7C15
 SIEVE_BITS = 20
@@ -241,7 +242,8 @@ class PieceModel:
             new = [word for word in distinct if word not in number]
             if new:
                 number.update(zip(new, range(len(number), len(number) + len(new)), strict=True))
-                known = pa.concat_arrays([known, self.encode_words(new)])
+                parts = [self.encode_words(new[i : i + WORDS_AT_ONCE]) for i in range(0, len(new), WORDS_AT_ONCE)]
+                known = pa.concat_arrays([known, *parts])
             which = np.fromiter(map(number.__getitem__, distinct), np.int64, len(distinct))[words.indices.to_numpy()]
             pieces = known.take(pa.array(which))
             offsets = np.concatenate([[0], np.cumsum(pieces.value_lengths().to_numpy())]).astype(np.int32)
@@ -349,5 +351,11 @@ def with_pieces(df: DataFrame, model: PieceModel, text: str = "text") -> DataFra
     itself is not restored: it comes back as a space.
     """
     added = df.drop("piece_ids", "n_pieces", "restored").withColumn("piece_ids", encoded(F.col(text), model))
-    restored = decoded(F.col("piece_ids"), model) == F.coalesce(F.col(text), F.lit(""))
+
+    def same(found: pa.Array, texts: pa.Array) -> pa.Array:
+        """Decodes text by text, so that no second copy of a batch's texts builds up."""
+        pairs = zip(found, texts, strict=True)
+        return pa.array((model.decode(ids.values.to_numpy().tolist()) == (t.as_py() or "") for ids, t in pairs), pa.bool_())
+
+    restored = F.arrow_udf(same, "boolean")("piece_ids", text)
     return added.withColumns({"n_pieces": F.size("piece_ids"), "restored": restored})

@@ -17,6 +17,8 @@ from branchflow.llm import language, mixing, personal_data, pieces, simhash
 from branchflow.llm.common import stored, word_count
 from branchflow.sources.tables import read_table
 
+TEXTS_AT_ONCE = 2_500
+
 
 def known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents in a language that can be told; the others go. Sets ``lang`` where it was missing."""
@@ -48,7 +50,13 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Piece ids of every document, with its source and language."""
+    """Piece ids of every document, with its source and language.
+
+    Python tasks get fewer texts at once from here on: texts, their distinct words and
+    their ids are in memory together, beside what the executor keeps from earlier stages.
+    """
+    rows = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    spark.conf.set(rows, str(min(TEXTS_AT_ONCE, int(spark.conf.get(rows)))))
     model = pieces.load(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     return pieces.with_pieces(docs.select("doc_id", "source", "lang", "text"), model).drop("text")
 

@@ -8,6 +8,7 @@ import random
 import pyarrow as pa
 import pytest
 import sentencepiece
+from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2
 
 from branchflow.llm import pieces
@@ -70,6 +71,8 @@ def test_columns(spark):
     df = spark.createDataFrame([(1, None, "x"), (2, "", "x"), (3, "a bé", "x"), (4, "▁", "x")], "id int, text string, n_pieces string")
     got = {r.id: (r.n_pieces > 0, r.restored) for r in pieces.with_pieces(df, model).collect()}
     assert got == {1: (False, True), 2: (False, True), 3: (True, True), 4: (True, False)}
+    back = df.select(pieces.decoded(pieces.encoded(F.col("text"), model), model)).collect()
+    assert [r[0] for r in back] == ["", "", "a bé", " "]
     assert pieces.with_pieces(df.limit(0), model).collect() == []
 
 
