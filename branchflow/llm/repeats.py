@@ -8,11 +8,12 @@ suffix array cannot hold a corpus, so strings are dealt out to shards by their c
 2. Anchors that occur only once in the corpus cannot belong to a repeated string.
 3. For each other one, the piece of text that its strings cover goes to the anchor's shard.
    A suffix array of the shard's pieces brings equal strings together, and the smallest
-   document id among them decides who keeps the passage.
+   document id among them decides who keeps the passage. Where many different texts surround
+   one anchor, its strings are dealt out one by one instead, by a hash of all their bytes.
 4. What was found returns to the documents, where it is cut out.
 
 Documents travel in blocks and pieces in shards, so rows stay few; equal pieces of a block
-are sent once. No step compares documents in pairs.
+are sent once, with the smallest id. No step compares documents in pairs.
 """
 
 from __future__ import annotations
@@ -32,13 +33,17 @@ PASSAGE = 50
 ANCHOR = 16
 BLOCK_BYTES = 8_000_000
 SHARDS_PER_BLOCK = 2
+# An anchor with more pieces than this, or than this many a block, has its strings dealt out one by one.
+COMMON = 30_000
+COMMON_PER_BLOCK = 8
 # Strings whose anchors are searched at once; places among them take the low bits of a hash.
 SLICE = 1 << 20
 PLACE_BITS = np.uint64((1 << 21) - 1)
 NO_ID = np.iinfo(np.int64).max
 
-SENT = "place int, block int, docs binary, starts binary, sizes binary, ids binary, texts binary"
-FOUND = "block int, docs binary, starts binary, sizes binary"
+SENT = "place int, block int, docs binary, starts binary, sizes binary, origins binary, ids binary, texts binary"
+# An origin is the place in the block of an equal piece with the same id, whose result holds here too; -1 if all is repeated.
+FOUND = "block int, docs binary, starts binary, sizes binary, origins binary"
 
 
 def _hashes(data: np.ndarray) -> np.ndarray:
@@ -50,6 +55,17 @@ def _hashes(data: np.ndarray) -> np.ndarray:
     return found ^ found >> np.uint64(32)
 
 
+def _string_hashes(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """A hash of the whole string from each of the given places."""
+    found = np.zeros(len(starts), np.uint64)
+    if len(starts):
+        eight = np.ndarray(len(data) - 7, np.dtype("<u8"), np.ascontiguousarray(data), strides=(1,))
+        for offset in (*range(0, PASSAGE - 7, 8), PASSAGE - 8):
+            found = (found ^ eight[starts + offset]) * np.uint64(0x9E3779B97F4A7C15)
+            found ^= found >> np.uint64(32)
+    return found
+
+
 def anchors(data: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Runs of neighbouring strings with one anchor: its hash, the first string's place, and their number.
 
@@ -96,66 +112,92 @@ def _by_group(group: np.ndarray) -> list[tuple[int, slice]]:
 
 
 def _find_anchors(shards: int):
-    """Of a block, the anchors for each shard; those that it has more than once are listed twice."""
+    """Of a block, the anchors for each shard with their numbers of different pieces, at least 2 for those found twice."""
 
     def find(block: pa.Table) -> pa.Table:
         number = block["block"][0].as_py()
-        keys, counts = np.unique(_shard_keys(anchors(*_documents(block)[2:])[0], shards), return_counts=True)
-        keys = np.repeat(keys, np.minimum(counts, 2))
-        rows = [(place, keys[part].astype(np.uint32).tobytes()) for place, part in _by_group((keys >> np.uint64(32)).astype(np.int64))]
-        return pa.table({"place": pa.array([r[0] for r in rows], pa.int32()), "block": pa.array([number] * len(rows), pa.int32()), "keys": pa.array([r[1] for r in rows], pa.binary())})
+        _, _, data, lengths = _documents(block)
+        hashes, starts, sizes = anchors(data, lengths)
+        keys, of, counts = np.unique(_shard_keys(hashes, shards), return_inverse=True, return_counts=True)
+        rows = np.flatnonzero(counts[of] > 1)
+        raw = data.tobytes()
+        different = {raw[a : a + n]: key for a, n, key in zip(starts[rows].tolist(), (sizes[rows] + PASSAGE - 1).tolist(), of[rows].tolist(), strict=True)}
+        pieces = np.bincount(np.fromiter(different.values(), np.int64, len(different)), minlength=len(keys))
+        pieces = np.maximum(pieces, np.minimum(counts, 2)).astype(np.uint32)
+        found = [(place, keys[part].astype(np.uint32).tobytes(), pieces[part].tobytes()) for place, part in _by_group((keys >> np.uint64(32)).astype(np.int64))]
+        kinds = {"place": pa.int32(), "keys": pa.binary(), "pieces": pa.binary()}
+        table = pa.table({name: pa.array([row[i] for row in found], kind) for i, (name, kind) in enumerate(kinds.items())})
+        return table.add_column(1, "block", pa.array([number] * len(found), pa.int32()))
 
     return find
 
 
-def _repeated_anchors(sent: pa.Table) -> pa.Table:
-    """The same rows with only those anchors that occur more than once in the corpus."""
-    everywhere = np.sort(_numbers(sent["keys"], np.uint32))
-    repeated = np.unique(everywhere[1:][everywhere[1:] == everywhere[:-1]])
-    kept = [np.intersect1d(np.frombuffer(keys, np.uint32), repeated).tobytes() for keys in sent["keys"].to_pylist()]
-    return sent.set_column(sent.column_names.index("keys"), "keys", pa.array(kept, pa.binary()))
+def _repeated_anchors(common: int):
+    """For the same rows, those anchors that occur more than once in the corpus, and which of them have over ``common`` pieces."""
+
+    def count(sent: pa.Table) -> pa.Table:
+        keys, of = np.unique(_numbers(sent["keys"], np.uint32), return_inverse=True)
+        pieces = np.bincount(of, _numbers(sent["pieces"], np.uint32), len(keys))
+        listed = [np.frombuffer(k, np.uint32) for k in sent["keys"].to_pylist()]
+        among = lambda chosen: pa.array([np.intersect1d(k, chosen, assume_unique=True).tobytes() for k in listed], pa.binary())
+        return pa.table({"place": sent["place"], "block": sent["block"], "keys": among(keys[pieces > 1]), "common": among(keys[pieces > common])})
+
+    return count
 
 
 def _send_pieces(shards: int):
     """Of a block, the pieces of text around repeated anchors, for the anchors' shards.
 
-    A piece that an earlier document of the block has as well is not sent again: it is
-    repeated from end to end, which goes into a row for the block itself.
+    A piece that the block has already had is not sent again. If a document with a smaller id
+    had it, it is repeated from end to end, else its result is that of the first one; this
+    goes into a row for the block itself.
     """
 
     def send(block: pa.Table, repeated: pa.Table) -> pa.Table:
         names = SENT.replace(" int", "").replace(" binary", "").split(", ")
-        kinds = [pa.int32()] * 2 + [pa.binary()] * 5
+        kinds = [pa.int32()] * 2 + [pa.binary()] * 6
         if not len(block) or not len(repeated):
             return pa.table([pa.array([], kind) for kind in kinds], names)
         number = block["block"][0].as_py()
         _, ids, data, lengths = _documents(block)
         hashes, starts, counts = anchors(data, lengths)
         keys = _shard_keys(hashes, shards)
-        known = [np.frombuffer(k, np.uint32).astype(np.uint64) | np.uint64(p << 32) for p, k in zip(repeated["place"].to_pylist(), repeated["keys"].to_pylist(), strict=True)]
-        rows = np.flatnonzero(np.isin(keys, np.concatenate(known)))
-        rows = rows[np.argsort(keys[rows] >> np.uint64(32), kind="stable")]
-        place, start, size = (keys[rows] >> np.uint64(32)).astype(np.int64), starts[rows], counts[rows] + PASSAGE - 1
+        known, common = (
+            np.concatenate([np.frombuffer(k, np.uint32).astype(np.uint64) | np.uint64(p << 32) for p, k in zip(repeated["place"].to_pylist(), repeated[name].to_pylist(), strict=True)])
+            for name in ("keys", "common")
+        )
+        single = np.isin(keys, common)
+        rows, strings = np.flatnonzero(np.isin(keys, known) & ~single), ranges(starts[single], counts[single])
+        place = np.concatenate([keys[rows] >> np.uint64(32), _string_hashes(data, strings) % np.uint64(shards)]).astype(np.int64)
+        order = np.argsort(place, kind="stable")
+        place, start = place[order], np.concatenate([starts[rows], strings])[order]
+        size = np.concatenate([counts[rows] + PASSAGE - 1, np.full(len(strings), PASSAGE)])[order]
         text_starts = np.cumsum(lengths) - lengths
         doc = np.searchsorted(text_starts, start, "right") - 1
         raw, first = data.tobytes(), {}
         earliest = np.array([first.setdefault(raw[a : a + n], i) for i, (a, n) in enumerate(zip(start.tolist(), size.tolist(), strict=True))], np.int64)
-        later = ids[doc] > ids[doc[earliest]] if len(rows) else np.zeros(0, bool)
+        again = earliest < np.arange(len(start))
+        origin = np.where(ids[doc] > ids[doc[earliest]], -1, start[earliest])
         within = start - text_starts[doc]
 
-        def row(to: int, part: np.ndarray, with_text: bool) -> tuple:
-            texts = data[ranges(start[part], size[part])].tobytes() if with_text else b""
-            return to, number, doc[part].astype(np.int32).tobytes(), within[part].tobytes(), size[part].astype(np.int32).tobytes(), ids[doc[part]].tobytes(), texts
+        def row(to: int, part: np.ndarray, *others: bytes) -> tuple:
+            return to, number, doc[part].astype(np.int32).tobytes(), within[part].tobytes(), size[part].astype(np.int32).tobytes(), *others
 
-        sent = np.flatnonzero(~later)
-        found = [row(to, sent[part], True) for to, part in _by_group(place[sent])] + [row(-1 - number, np.flatnonzero(later), False)]
+        sent, here = np.flatnonzero(~again), np.flatnonzero(again)
+        found = [row(-1 - number, here, origin[here].tobytes(), b"", b"")]
+        for to, part in _by_group(place[sent]):
+            part = sent[part]
+            found.append(row(to, part, b"", ids[doc[part]].tobytes(), data[ranges(start[part], size[part])].tobytes()))
         return pa.table([pa.array(column, kind) for column, kind in zip(zip(*found, strict=True), kinds, strict=True)], names)
 
     return send
 
 
 def repeated_strings(pieces: list[bytes], ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Where distinct pieces hold strings that pieces with smaller ids hold too: piece, start and size."""
+    """Where distinct pieces hold strings that pieces with smaller ids hold too: piece, start and size.
+
+    Each range has neighbouring strings only, so every string inside it is repeated.
+    """
     sizes = np.array([len(piece) for piece in pieces])
     text = np.zeros(sizes.sum() + len(pieces), np.uint8)  # a zero after each piece, and no other: UTF-8 has no byte 255
     starts = np.cumsum(sizes + 1) - sizes - 1
@@ -171,7 +213,7 @@ def repeated_strings(pieces: list[bytes], ids: np.ndarray) -> tuple[np.ndarray,
     smallest = np.repeat(np.minimum.reduceat(owner[order], groups), np.diff(np.append(groups, len(order))))
     taken = np.sort(order[owner[order] > smallest])
     piece = np.searchsorted(starts, taken, "right") - 1
-    first = np.flatnonzero((np.diff(taken, prepend=-PASSAGE) > PASSAGE) | (np.diff(piece, prepend=-1) != 0))
+    first = np.flatnonzero(np.diff(taken, prepend=-PASSAGE) != 1)
     last = np.append(first[1:], len(taken)) - 1 if len(first) else first
     return piece[first], taken[first] - starts[piece[first]], taken[last] - taken[first] + PASSAGE
 
@@ -200,11 +242,11 @@ def _search_shard(sent: pa.Table) -> pa.Table:
     from_, length = np.concatenate([starts[whole], starts[partly] + start[span]]), np.concatenate([sizes[whole], size[span]])
     by_block = np.argsort(block[rows], kind="stable")
     found = [
-        (to, docs[rows[by_block[part]]].tobytes(), from_[by_block[part]].astype(np.int64).tobytes(), length[by_block[part]].astype(np.int32).tobytes())
+        (to, docs[rows[by_block[part]]].tobytes(), from_[by_block[part]].astype(np.int64).tobytes(), length[by_block[part]].astype(np.int32).tobytes(), np.full(part.stop - part.start, -1).tobytes())
         for to, part in _by_group(block[rows][by_block])
     ]
-    kinds = [pa.int32()] + [pa.binary()] * 3
-    values = list(zip(*found, strict=True)) or [[]] * 4
+    kinds = [pa.int32()] + [pa.binary()] * 4
+    values = list(zip(*found, strict=True)) or [[]] * 5
     return pa.table([pa.array(column, kind) for column, kind in zip(values, kinds, strict=True)], columns)
 
 
@@ -214,8 +256,13 @@ def _cut(block: pa.Table, found: pa.Table) -> pa.Table:
     text_ends = np.cumsum(lengths)
     text_starts = text_ends - lengths
     starts = text_starts[_numbers(found["docs"], np.int32)] + _numbers(found["starts"], np.int64)
-    change = np.bincount(starts, minlength=len(data) + 1) - np.bincount(starts + _numbers(found["sizes"], np.int32), minlength=len(data) + 1)
-    removed = np.cumsum(change[:-1]) > 0
+    strings, origins = _numbers(found["sizes"], np.int32) - (PASSAGE - 1), _numbers(found["origins"], np.int64)
+    whole, same = origins < 0, origins >= 0
+    change = np.bincount(starts[whole], minlength=len(data) + 1) - np.bincount((starts + strings)[whole], minlength=len(data) + 1)
+    repeated = np.cumsum(change[:-1]) > 0  # by the string that starts at each place
+    repeated[ranges(starts[same], strings[same])] = repeated[ranges(origins[same], strings[same])]
+    so_far = np.cumsum(repeated, dtype=np.int32)
+    removed = so_far > np.append(np.zeros(PASSAGE, np.int32), so_far)[: len(data)]
     edge = np.zeros(len(data) + 1, bool)
     edge[text_starts] = edge[-1] = True
     first = np.flatnonzero(removed & (edge[:-1] | ~np.append(False, removed[:-1])))
@@ -243,8 +290,8 @@ def without_repeats(df: DataFrame, key: str = "doc_id", text: str = "text") -> D
     shards = blocks * SHARDS_PER_BLOCK
     docs = df.select(F.col(key).cast("long").alias("id"), data.alias("data"), F.pmod(F.xxhash64(key), F.lit(blocks)).cast("int").alias("block"))
     kept_anchors = (
-        docs.groupBy("block").applyInArrow(_find_anchors(shards), "place int, block int, keys binary")
-        .groupBy("place").applyInArrow(_repeated_anchors, "place int, block int, keys binary")
+        docs.groupBy("block").applyInArrow(_find_anchors(shards), "place int, block int, keys binary, pieces binary")
+        .groupBy("place").applyInArrow(_repeated_anchors(max(COMMON, COMMON_PER_BLOCK * blocks)), "place int, block int, keys binary, common binary")
     )
     pieces = docs.groupBy("block").cogroup(kept_anchors.groupBy("block")).applyInArrow(_send_pieces(shards), SENT)
     found = pieces.groupBy("place").applyInArrow(_search_shard, FOUND)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from branchflow.llm import repeats
@@ -39,9 +40,11 @@ def made_up_texts(seed: int) -> list[tuple[int | None, str | None]]:
     return rows + [(7, whole), (8, whole), (8, whole), (None, whole), (None, whole), (9, None), (10, ""), (11, whole[:49])]
 
 
-@pytest.mark.parametrize("block", [700, 8_000_000])
-def test_matches_a_search_of_all_strings(spark, monkeypatch, block):
+@pytest.mark.parametrize(("block", "common"), [(700, 30_000), (8_000_000, 30_000), (700, 3), (8_000_000, 3)])
+def test_matches_a_search_of_all_strings(spark, monkeypatch, block, common):
     monkeypatch.setattr(repeats, "BLOCK_BYTES", block)
+    monkeypatch.setattr(repeats, "COMMON", common)
+    monkeypatch.setattr(repeats, "COMMON_PER_BLOCK", 0)
     rows = made_up_texts(block)
     df = spark.createDataFrame([(key, text, "x") for key, text in rows], "doc_id long, text string, block string")
     got = [(r.id, [(s.start, s.end) for s in r.removed], bytes(r.kept)) for r in repeats.without_repeats(df).collect()]
@@ -58,5 +61,27 @@ def test_anchors_do_not_depend_on_slices(monkeypatch):
     assert by_string() == whole
 
 
+def bytes_by_shard(texts: list[str], shards: int, common: int) -> list[int]:
+    """Text that one block of documents sends to each shard."""
+    block = pa.table({"id": range(len(texts)), "data": [t.encode() for t in texts], "block": pa.array([0] * len(texts), pa.int32())})
+    kept = repeats._repeated_anchors(common)
+    listed = repeats._find_anchors(shards)(block)
+    repeated = pa.concat_tables([kept(listed.slice(i, 1)) for i in range(len(listed))])
+    sent = repeats._send_pieces(shards)(block, repeated)
+    return [len(t) for t, place in zip(sent["texts"].to_pylist(), sent["place"].to_pylist(), strict=True) if place >= 0]
+
+
+def test_a_common_passage_is_spread_over_shards():
+    rng = random.Random(4)
+    other = lambda: "".join(rng.choices("abcdefgh ", k=60))
+    texts = [f"{other()}The passage that all of these documents have, with other text around it.{other()}" for _ in range(2_000)]
+    sizes = bytes_by_shard(texts, 40, 100)
+    assert len(sizes) == 40 and max(sizes) < 3 * sum(sizes) / 40
+
+
+def test_equal_pieces_of_a_document_are_sent_once():
+    assert sum(bytes_by_shard(["a" * 5_000, "b" + "a" * 3_000], 4, 30_000)) < 500
+
+
 def test_empty_table(spark):
     assert repeats.without_repeats(spark.createDataFrame([], "doc_id long, text string")).collect() == []
