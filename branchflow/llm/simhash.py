@@ -133,7 +133,8 @@ def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text", shin
     Two documents are linked if their fingerprints differ in at most ``max_bits`` bits;
     ``component_id`` is the smallest key reachable, the document's own included. Equal
     fingerprints become one point first, so copies never meet in pairs. Texts without
-    words share fingerprint 0. A NULL key is only matched by its fingerprint.
+    words share fingerprint 0. Keys may repeat or be NULL: each row gets a result of its own,
+    and ``component_id`` is NULL only where no document of the component has a key.
     """
     prints = stored(with_fingerprints(df.select(key, text), text, shingle_words).select(key, "fingerprint"), "fingerprints")
     points = stored(prints.groupBy("fingerprint").agg(F.min(key).alias("first")), "fingerprints")
@@ -156,18 +157,18 @@ def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text", shin
         return pa.ListArray.from_arrays(pa.array(offsets), pa.array(place[order].astype(np.int32)))
 
     def links(shard: pa.Table) -> pa.Table:
-        shard = shard.sort_by("first")
-        first = shard["first"].to_numpy()
-        group = close_groups(shard["fingerprint"].to_numpy().view(np.uint64), shard["place"].to_numpy() >= 0, max_bits)
+        prints = shard["fingerprint"].to_numpy()
+        group = close_groups(prints.view(np.uint64), shard["place"].to_numpy() >= 0, max_bits)
         linked = group != np.arange(len(group))
-        return pa.table({"node": first[linked], "root": first[group[linked]]})
+        return pa.table({"node": prints[linked], "root": prints[group[linked]]})
 
-    dealt = points.withColumn("place", F.explode(F.arrow_udf(visits, "array<int>")("fingerprint")))
+    dealt = points.select("fingerprint").withColumn("place", F.explode(F.arrow_udf(visits, "array<int>")("fingerprint")))
     by_shard = dealt.groupBy(F.when(F.col("place") < 0, -1 - F.col("place")).otherwise(F.col("place")).alias("shard"))
-    kind = df.schema[key].dataType.simpleString()
-    found = components(by_shard.applyInArrow(links, f"node {kind}, root {kind}"))
-    roots = points.join(found, F.col("first") == F.col("node"), "left").select("fingerprint", F.coalesce("root", "first").alias("component_id"))
-    roots = stored(roots, "fingerprints")  # read from files, both sides are shuffled by this join alone, and Spark can split a hot fingerprint
+    found = components(by_shard.applyInArrow(links, "node long, root long"))
+    # Read from files, both sides of a join are shuffled by it alone, and Spark can split a hot component or fingerprint.
+    rooted = stored(points.join(found, F.col("fingerprint") == F.col("node"), "left").select("fingerprint", "first", F.coalesce("root", "fingerprint").alias("root")), "fingerprints")
+    smallest = stored(rooted.groupBy("root").agg(F.min("first").alias("component_id")), "components")
+    roots = stored(rooted.join(smallest, "root").select("fingerprint", "component_id"), "fingerprints")
     return prints.join(roots, "fingerprint").select(key, "fingerprint", "component_id")
 
 

@@ -29,10 +29,17 @@ def known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Of each group of near-duplicates, the document with the smallest id."""
-    groups = simhash.near_duplicates(docs)
-    first = groups.where("doc_id = component_id").select("doc_id")
-    return docs.join(stored(first, "first-of-groups"), "doc_id", "left_semi").select(*docs.columns)
+    """Of each group of near-duplicates, one row: that with the smallest id, or any id rather than none.
+
+    Ids may repeat or be missing, so rows are told apart by a number that is written with
+    them. Among rows with one id, a hash of their content decides.
+    """
+    content = F.xxhash64(*docs.columns)
+    rows = stored(docs.withColumn("_content", content).withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+    order = F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "_content", "_row")
+    groups = simhash.near_duplicates(rows, "_row").join(rows.select("_row", "doc_id", "_content"), "_row")
+    first = groups.groupBy("component_id").agg(F.min(order).alias("first")).select("first._row")
+    return rows.join(stored(first, "first-of-groups"), "_row", "left_semi").select(*docs.columns)
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -33,6 +33,15 @@ def test_stages(spark, odd):
     assert set(seen["pieces"]) == set(seen["mix"]) and all(r.restored for r in seen["pieces"].values())
 
 
+def test_one_row_stays_of_repeated_rows_and_missing_ids(spark, odd):
+    # Made-up texts, far apart from each other.
+    texts = {name: " ".join(f"{name}{i * i}" for i in range(60)) for name in "abcd"}
+    rows = [(1, "a"), (1, "a"), (None, "b"), (None, "b"), (None, "c"), (5, "c"), (7, "d"), (7, "a")]
+    docs = spark.createDataFrame([(i, texts[t], "en", "src1", len(texts[t])) for i, t in rows], "doc_id long, text string, lang string, source string, n_chars long")
+    found = corpus_pipeline.one_of_each_group(spark, docs, odd).collect()
+    assert sorted((r.text[0], r.doc_id) for r in found) == [("a", 1), ("b", None), ("c", 5), ("d", 7)]
+
+
 def test_empty_documents(spark, odd):
     docs = spark.read.parquet(f"{odd}/documents.parquet").limit(0)
     for _, stage in corpus_pipeline.STAGES:

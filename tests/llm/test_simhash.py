@@ -74,6 +74,14 @@ def test_groups_span_shards(spark, monkeypatch):
     assert {k: got[k][1] for k in keys} == {k: keys[g] for k, g in zip(keys, want, strict=True)}
 
 
+def test_missing_keys_link_documents_too(spark, monkeypatch):
+    prints = {"a": 0, "b": 3, "c": 15, "far": 2**40 - 1, "alone": -1}
+    monkeypatch.setattr(simhash, "with_fingerprints", lambda df, *_: df.withColumn("fingerprint", F.create_map(*(F.lit(x) for pair in prints.items() for x in pair))[F.col("text")].cast("long")))
+    rows = [(4, "a"), (None, "b"), (2, "c"), (None, "far"), (9, "alone"), (9, "alone")]
+    got = simhash.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(((r.doc_id, r.fingerprint, r.component_id) for r in got), key=str) == sorted([(4, 0, 2), (None, 3, 2), (2, 15, 2), (None, 2**40 - 1, None), (9, -1, 9), (9, -1, 9)], key=str)
+
+
 def test_components_of_long_chains_and_stars(spark):
     rng = random.Random(1)
     chain = [(i, i + 1) for i in range(100, 140)] + [(7, 60 + i) for i in range(20)] + [(5, 5), (61, 3)]
