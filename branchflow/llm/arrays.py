@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Sequence
+
 import numpy as np
 import pyarrow as pa
 
@@ -23,3 +25,15 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 def flat(column: pa.ChunkedArray) -> pa.Array:
     """A table's column as one array."""
     return pa.concat_arrays(column.chunks) if column.num_chunks else pa.array([], column.type)
+
+
+def slices(sizes: Sequence[int], most: int) -> Iterator[tuple[int, int]]:
+    """Consecutive ranges of values whose sizes add up to at most ``most``, or one larger value."""
+    start = total = 0
+    for i, size in enumerate(sizes):
+        if total and total + size > most:
+            yield start, i
+            start, total = i, 0
+        total += size
+    if start < len(sizes):
+        yield start, len(sizes)
