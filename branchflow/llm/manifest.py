@@ -20,7 +20,7 @@ from branchflow.operators.positions import row_positions
 
 CHILDREN = 8
 # Nodes in one window; a multiple of CHILDREN, so that siblings are never apart.
-WINDOW_NODES = CHILDREN**5
+WINDOW_NODES = CHILDREN**4
 
 
 def digest_of(*parts: str | Column) -> Column:
@@ -78,7 +78,8 @@ def manifest(df: DataFrame, group: str, order: Sequence[str], digest: str) -> Da
     """
     df = df.drop("subroot", "root", "path")
     keys = dict.fromkeys([*order, digest])
-    placed = row_positions(df.withColumns({"_group": F.col(group), "_digest": F.col(digest)}), ["_group"], [F.col(c).asc_nulls_first() for c in keys])
+    leaves = stored(df.withColumns({"_group": F.col(group), "_digest": F.col(digest)}), "manifest-leaves")  # hashed once
+    placed = row_positions(leaves, ["_group"], [F.col(c).asc_nulls_first() for c in keys])
     levels = _levels(placed)
     lone = [nodes.where("_alone").select("_group", "_digest") for nodes in levels]
     subroots = reduce(DataFrame.unionByName, lone).select(F.lit(0).alias("_table"), F.col("_group").alias("_name"), "_digest")
