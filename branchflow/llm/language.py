@@ -9,13 +9,13 @@ as products of presence matrices.
 
 from __future__ import annotations
 
-import re
+import sys
 from collections.abc import Iterable
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from branchflow.sources.tables import read_table
@@ -27,52 +27,55 @@ LONGEST_SAMPLE = 20_000
 LANDMARKS_PER_LANGUAGE = 12
 RIDGE = 1e-2
 BATCH_ROWS = 128
-# Below this score a text counts as being in none of the known languages.
-LEAST_SCORE = 0.1
+# A text of which a smaller share of n-grams is familiar counts as being in none of the known
+# languages. Most texts in a language left out of learning are below 0.5, others above 0.8.
+LEAST_FAMILIAR = 0.6
 
-LETTER = re.compile(r"[^\W\d_]")
-CLASSES = 64
-GRAMS = CLASSES + CLASSES**2 + CLASSES**3
+GRAM_BITS = 18
+MIX = np.uint64(0x9E3779B97F4A7C15)
+LETTERS = np.fromiter(map(str.isalpha, map(chr, range(sys.maxunicode + 1))), bool)
 
 
-def _classes() -> np.ndarray:
-    """Class of each UTF-8 byte: 0 for ASCII other than letters, 1-26 for a-z, the rest for bytes of other letters."""
-    table = np.zeros(256, np.int32)
-    table[97:123] = np.arange(1, 27)
-    table[128:] = 27 + np.arange(128) % (CLASSES - 27)
-    return table
-
+def grams(text: str) -> np.ndarray:
+    """Hashes of all n-grams of a text, with repeats: single characters, then pairs, then triples.
 
-BYTE_CLASS = _classes()
+    Upper and lower case are one, and so are all characters that are no letters.
+    """
+    one = np.frombuffer(text.lower().encode("utf-32-le", "surrogatepass"), np.dtype("<u4"))
+    one = (one * LETTERS[one] + np.uint64(1)) * MIX
+    two = (one[:-1] ^ one[:-1] >> np.uint64(31)) * MIX + one[1:]
+    three = (two[:-1] ^ two[:-1] >> np.uint64(31)) * MIX + one[2:]
+    found = np.concatenate([one, two, three]) * MIX
+    return (found >> np.uint64(64 - GRAM_BITS)).astype(np.int32)
 
 
-def grams(text: str) -> np.ndarray:
-    """Numbers of all n-grams of a text, with repeats: singles first, then pairs, then triples."""
-    one = BYTE_CLASS[np.frombuffer(text.lower().encode("utf-8", "surrogatepass"), np.uint8)]
-    two = one[:-1] * CLASSES + one[1:]
-    three = two[:-1] * CLASSES + one[2:]
-    return np.concatenate([one, two + CLASSES, three + (CLASSES + CLASSES**2)])
+def presence(texts: list[str], known: np.ndarray) -> np.ndarray:
+    """A row per text with equal weights on those of the known n-grams that it contains.
 
-
-def presence(texts: list[str], column: np.ndarray, width: int) -> np.ndarray:
-    """A row per text with equal weights on the known n-grams that it contains, of length 1 (or 0)."""
-    rows = np.zeros((len(texts), width + 1), np.float32)  # unknown n-grams fall into the last column
+    Rows are scaled by all different n-grams of the text, so that they are shorter the more
+    of these are unknown.
+    """
+    rows, there = np.zeros((len(texts), len(known)), np.float32), np.zeros(1 << GRAM_BITS, bool)
     for row, text in zip(rows, texts, strict=True):
-        row[column[grams(text)]] = 1
-    rows = rows[:, :width]
-    return rows / np.sqrt(np.maximum(rows.sum(axis=1, keepdims=True), 1))
+        found = grams(text)
+        there[found] = True
+        row[:] = there[known] / np.sqrt(max(1, np.count_nonzero(there)))
+        there[found] = False
+    return rows
 
 
 @dataclass(frozen=True)
 class LanguageModel:
     languages: list[str]
-    column: np.ndarray  # column of each n-gram in the presence matrix
+    known: np.ndarray  # the n-grams of the landmarks
     landmarks: np.ndarray  # presence rows of the landmarks
+    familiar: np.ndarray  # one column per language: which n-grams its landmarks have
     weights: np.ndarray  # one column of regression weights per language
 
-    def score(self, texts: list[str]) -> np.ndarray:
-        """One row per text with a score for each language, about 1 for the right one and 0 for others."""
-        return presence(texts, self.column, self.landmarks.shape[1]) @ self.landmarks.T @ self.weights
+    def score(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """For each text and language a score, about 1 for the right one and 0 for others, and the share of familiar n-grams."""
+        rows = presence(texts, self.known)
+        return rows @ self.landmarks.T @ self.weights, rows @ self.familiar * rows.max(axis=1, keepdims=True, initial=0)
 
 
 def fit(texts: Iterable[str], languages: Iterable[str]) -> LanguageModel:
@@ -80,50 +83,57 @@ def fit(texts: Iterable[str], languages: Iterable[str]) -> LanguageModel:
     texts, languages = list(texts), list(languages)
     known = sorted(set(languages))
     chosen = [i for name in known for i in [k for k, x in enumerate(languages) if x == name][:LANDMARKS_PER_LANGUAGE]]
-    found = np.unique(np.concatenate([np.empty(0, np.int32), *(grams(texts[i]) for i in chosen)])).astype(np.int64)
-    column = np.full(GRAMS, len(found), np.int32)
-    column[found] = np.arange(len(found))
-    landmarks = presence([texts[i] for i in chosen], column, len(found))
+    found = np.unique(np.concatenate([np.empty(0, np.int32), *(grams(texts[i]) for i in chosen)]))
+    landmarks = presence([texts[i] for i in chosen], found)
+    familiar = np.zeros((len(found), len(known)), np.float32)
+    for row, i in zip(landmarks, chosen, strict=True):
+        familiar[row > 0, known.index(languages[i])] = 1
     if not known:
-        return LanguageModel(known, column, landmarks, np.zeros((0, 0), np.float32))
+        return LanguageModel(known, found, landmarks, familiar, np.zeros((0, 0), np.float32))
     values, vectors = np.linalg.eigh((landmarks @ landmarks.T).astype(np.float64))
     kept = values > 1e-6 * values.max()
     to_features = vectors[:, kept] / np.sqrt(values[kept])
-    features = (presence(texts, column, len(found)) @ landmarks.T) @ to_features
+    features = (presence(texts, found) @ landmarks.T) @ to_features
     truth = np.array([[x == name for name in known] for x in languages], float)
     ridge = RIDGE * len(texts) / max(1, features.shape[1]) * np.eye(features.shape[1])
     weights = to_features @ np.linalg.solve(features.T @ features + ridge, features.T @ truth)
-    return LanguageModel(known, column, landmarks, weights.astype(np.float32))
+    return LanguageModel(known, found, landmarks, familiar, weights.astype(np.float32))
 
 
 def learn(df: DataFrame, text: str = "text", language: str = "lang") -> LanguageModel:
-    """Fit on a sample of the labelled rows: bounded per language, chosen by a hash of the text."""
+    """Fit on a sample of the labelled texts: bounded per language, chosen by their hashes, each text once."""
     share = F.pmod(F.xxhash64(text), F.lit(1 << 30)) / float(1 << 30)
     rows = df.where(F.col(language).isNotNull() & F.length(text).between(1, LONGEST_SAMPLE)).select(
         F.col(text).alias("text"), F.col(language).alias("lang"), share.alias("share")
     )
-    counts = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
+    counts = {r["lang"]: r["n"] for r in rows.groupBy("lang").agg(F.approx_count_distinct("share").alias("n")).collect()}
     limits = [F.when((F.col("lang") == name) & (F.col("share") < 2 * TEXTS_PER_LANGUAGE / n), True) for name, n in counts.items()]
-    sample = rows.where(F.coalesce(*limits, F.lit(False))).orderBy("share", "text").toPandas() if counts else rows.limit(0).toPandas()
-    sample = sample.groupby("lang", sort=False).head(TEXTS_PER_LANGUAGE)
+    near = rows.where(F.coalesce(*limits, F.lit(False))).groupBy("lang", "share").agg(F.min("text").alias("text"))
+    first = F.row_number().over(Window.partitionBy("lang").orderBy("share")) <= TEXTS_PER_LANGUAGE
+    sample = near.withColumn("chosen", first).where("chosen").orderBy("share", "lang").toPandas()
     return fit(sample["text"], sample["lang"])
 
 
 def predicted(model: LanguageModel, text: str = "text") -> Column:
-    """``lang_pred`` and ``score`` of each text; ``und`` and 0 for a text that is NULL or has no letter."""
+    """``lang_pred``, ``score`` and ``familiar`` of each text; ``und``, 0 and 0 for a text that is NULL or has no letter.
+
+    ``familiar`` is the share of the text's n-grams that the landmarks of its language have.
+    """
 
     def batch(column: pa.Array) -> pa.Array:
-        names, scores = [], []
+        names, numbers = [], [np.zeros((0, 2))]
         for start in range(0, len(column), BATCH_ROWS):
             texts = [t or "" for t in column[start : start + BATCH_ROWS].to_pylist()]
-            lettered = [bool(model.languages) and LETTER.search(t) is not None for t in texts]
-            found = model.score(texts) if model.languages else np.zeros((len(texts), 1))
-            best = found.argmax(axis=1)
+            lettered = np.array([bool(model.languages) and any(map(str.isalpha, t)) for t in texts])
+            found = np.stack(model.score(texts) if model.languages else np.zeros((2, len(texts), 1)), axis=2)
+            best = found[:, :, 0].argmax(axis=1)
             names += [model.languages[b] if ok else UNDETERMINED for b, ok in zip(best, lettered, strict=True)]
-            scores += np.where(lettered, found.max(axis=1).clip(0, 1), 0).astype(float).tolist()
-        return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(scores, pa.float64())], ["lang_pred", "score"])
+            numbers.append(np.where(lettered[:, None], found[np.arange(len(texts)), best].clip(0, 1), 0))
+        scores, familiar = np.concatenate(numbers).astype(float).T
+        columns = {"lang_pred": pa.array(names, pa.string()), "score": pa.array(scores), "familiar": pa.array(familiar)}
+        return pa.StructArray.from_arrays(list(columns.values()), list(columns))
 
-    return F.arrow_udf(batch, "lang_pred string, score double")(F.col(text))
+    return F.arrow_udf(batch, "lang_pred string, score double, familiar double")(F.col(text))
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

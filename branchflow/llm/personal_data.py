@@ -19,6 +19,8 @@ from branchflow.sources.tables import read_table
 CONTEXT_CHARS = 40
 THRESHOLD = 0.6
 CONTEXT_BONUS = 0.3
+# Matches, or characters of a text, that are handled together.
+CHUNK = 400
 
 
 def _digits(value: Column) -> Column:
@@ -90,21 +92,40 @@ KINDS = (
 )
 
 
+def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """For each number of an array, what its predecessors combine to, starting from 0.
+
+    Every step of a fold copies the results so far, so values are folded in chunks, whose own
+    results are folded in turn.
+    """
+
+    def fold(part: Column) -> Column:
+        step = lambda state, value: F.struct(combine(state["now"], value).alias("now"), F.concat(state["before"], F.array(state["now"])).alias("before"))
+        return F.reduce(part, F.struct(F.lit(0).alias("now"), F.array().cast("array<int>").alias("before")), step)
+
+    def joined(chunks: Column) -> Column:
+        starts = fold(F.transform(chunks, lambda chunk: chunk["now"]))["before"]
+        return F.flatten(F.zip_with(chunks, starts, lambda chunk, start: F.transform(chunk["before"], lambda value: combine(start, value))))
+
+    places = F.sequence(F.lit(1), F.greatest(F.size(values), F.lit(1)), F.lit(CHUNK))
+    return bind(F.transform(places, lambda place: fold(F.slice(values, place, F.lit(CHUNK)))), joined)
+
+
 def _spans_of(kind: Kind, number: int, text: Column) -> Column:
     """Spans of one kind: the text between matches gives their positions and their context."""
     proposed = "array<struct<start:int,end:int,value:string,before:string>>"
 
     def locate(matches: Column) -> Column:
-        def step(state: Column, pair: Column) -> Column:
-            start = state["at"] + F.length(pair["gap"])
+        def span(pair: Column, at: Column) -> Column:
+            start = at + F.length(pair["gap"])
             end = start + F.length(pair["value"])
-            span = F.struct(start.alias("start"), end.alias("end"), pair["value"].alias("value"), F.right(pair["gap"], F.lit(CONTEXT_CHARS)).alias("before"))
-            return F.struct(end.alias("at"), F.concat(state["spans"], F.array(span)).alias("spans"))
+            return F.struct(start.alias("start"), end.alias("end"), pair["value"].alias("value"), F.right(pair["gap"], F.lit(CONTEXT_CHARS)).alias("before"))
 
         gaps = F.slice(F.split(text, kind.pattern, -1), F.lit(1), F.size(matches))
         pairs = F.zip_with(gaps, matches, lambda gap, value: F.struct(gap.alias("gap"), value.alias("value")))
-        nothing = F.struct(F.lit(0).alias("at"), F.array().cast(proposed).alias("spans"))
-        return F.when(F.size(matches) == 0, F.array().cast(proposed)).otherwise(F.aggregate(pairs, nothing, step, lambda state: state["spans"]))
+        sizes = lambda pairs: F.transform(pairs, lambda pair: F.length(pair["gap"]) + F.length(pair["value"]))
+        found = bind(pairs, lambda pairs: F.zip_with(pairs, running(sizes(pairs), lambda total, size: total + size), span))
+        return F.when(F.size(matches) == 0, F.array().cast(proposed)).otherwise(found)
 
     near = F.lit(rf"(?i)\b(?:{'|'.join(kind.context) or '(?!)'})")
     scored = F.transform(
@@ -130,13 +151,19 @@ def personal_spans(text: Column, kinds: Sequence[Kind] = KINDS) -> Column:
 def masked(text: Column, spans: Column) -> Column:
     """The text with each span replaced by ``<kind>``; overlapping spans share the first one's mark."""
 
-    def step(state: Column, s: Column) -> Column:
-        fresh = F.concat(state["out"], F.array(F.substr(text, state["at"] + 1, s["start"] - state["at"]), F.concat(F.lit("<"), s["kind"], F.lit(">"))))
-        return F.struct(F.greatest(state["at"], s["end"]).alias("at"), F.when(s["start"] >= state["at"], fresh).otherwise(state["out"]).alias("out"))
+    def cut(chunks: Column) -> Column:
+        def between(start: Column, end: Column) -> Column:
+            first = F.floor(start / CHUNK).cast("int")
+            near = F.slice(chunks, first + 1, F.floor(end / CHUNK).cast("int") - first + 1)
+            return F.substr(F.array_join(near, ""), start - first * CHUNK + 1, end - start)
+
+        def piece(s: Column, done: Column) -> Column:
+            return F.when(s["start"] >= done, F.concat(between(done, s["start"]), F.lit("<"), s["kind"], F.lit(">"))).otherwise("")
+
+        pieces = F.zip_with(spans, running(F.transform(spans, lambda s: s["end"]), F.greatest), piece)
+        return F.concat(F.array_join(pieces, ""), between(F.array_max(F.transform(spans, lambda s: s["end"])), F.length(text)))
 
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("out"))
-    rest = lambda state: F.concat(F.array_join(state["out"], ""), F.substr(text, state["at"] + 1, F.length(text)))
-    return F.when(F.size(spans) == 0, text).otherwise(F.aggregate(spans, start, step, rest))
+    return F.when(F.size(spans) == 0, text).otherwise(bind(F.regexp_extract_all(text, F.lit(f"(?s).{{1,{CHUNK}}}"), F.lit(0)), cut))
 
 
 def written(spans: Column) -> Column:

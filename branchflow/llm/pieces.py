@@ -21,12 +21,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2
 
+from branchflow.llm.arrays import joined, slices
 from branchflow.sources.tables import read_table
 
 SPACE = "▁"
 UNIGRAM, MERGES = 1, 2
 # Characters of text segmented at once.
-BATCH_CHARS = 4_000_000
+BATCH_CHARS = 500_000
 # Words that advance together; their arrays stay in a processor's cache.
 GROUP_WORDS = 32_768
 # Words whose pieces are remembered from one such batch to the next.
@@ -229,28 +230,30 @@ class PieceModel:
             ids, offsets = longer, moved[offsets]
         return pa.array(offsets.astype(np.int32)), pa.array(ids)
 
-    def encode(self, texts: pa.Array) -> pa.Array:
-        """The ids of each text as a list; none for NULL and for an empty text."""
-        nothing = pa.array([], pa.list_(pa.int32()))
+    def encode_parts(self, texts: pa.Array) -> Iterator[pa.Array]:
+        """The ids of each text as a list, a part of the texts at a time; none for NULL and for an empty text."""
         number: dict[str, int] = {}
-        known = nothing
-        found = [nothing]
-        for start, end in _slices(pc.fill_null(pc.utf8_length(texts), 0).to_numpy(zero_copy_only=False)):
+        known = nothing = pa.array([], pa.list_(pa.int32()))
+        for start, end in slices(pc.fill_null(pc.utf8_length(texts), 0).to_numpy(zero_copy_only=False), BATCH_CHARS):
             words, bounds = _words(texts[start:end])
             words = words.dictionary_encode()
             distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
             new = [word for word in distinct if word not in number]
             if new:
                 number.update(zip(new, range(len(number), len(number) + len(new)), strict=True))
-                parts = [self.encode_words(new[i : i + WORDS_AT_ONCE]) for i in range(0, len(new), WORDS_AT_ONCE)]
+                spelled = [word.replace(" ", SPACE) for word in new]
+                parts = [self.encode_words(spelled[i : i + WORDS_AT_ONCE]) for i in range(0, len(new), WORDS_AT_ONCE)]
                 known = pa.concat_arrays([known, *parts])
             which = np.fromiter(map(number.__getitem__, distinct), np.int64, len(distinct))[words.indices.to_numpy()]
             pieces = known.take(pa.array(which))
             offsets = np.concatenate([[0], np.cumsum(pieces.value_lengths().to_numpy())]).astype(np.int32)
-            found.append(pa.ListArray.from_arrays(pa.array(offsets[bounds]), pieces.flatten()))
+            yield pa.ListArray.from_arrays(pa.array(offsets[bounds]), pieces.flatten())
             if len(number) > MOST_WORDS:
                 number, known = {}, nothing
-        return pa.concat_arrays(found)
+
+    def encode(self, texts: pa.Array) -> pa.Array:
+        """The ids of each text as a list."""
+        return pa.concat_arrays([pa.array([], pa.list_(pa.int32())), *self.encode_parts(texts)])
 
     def decode(self, ids: Sequence[int]) -> str:
         """The text of a list of ids; bytes that are no UTF-8 become replacement characters."""
@@ -258,26 +261,20 @@ class PieceModel:
 
 
 def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The words of all texts, each with the spaces before it, and where each text's words begin and end."""
-    marked = pc.replace_substring(texts.cast(pa.large_string()), " ", SPACE)
-    start, between = pa.scalar(SPACE, pa.large_string()), pa.scalar("", pa.large_string())
-    marked = pc.if_else(pc.equal(marked, ""), None, pc.binary_join_element_wise(start, marked, between))
-    private = map(chr, range(0xE000, 0xF900))
-    cut = next(char for char in private if not pc.any(pc.match_substring(marked, char)).as_py())
-    lists = pc.split_pattern(pc.replace_substring_regex(marked, f"([^{SPACE}]){SPACE}", rf"\1{cut}{SPACE}"), cut)
-    return lists.flatten(), np.concatenate([[0], np.cumsum(pc.fill_null(lists.value_lengths(), 0).to_numpy(zero_copy_only=False))])
-
-
-def _slices(sizes: Sequence[int]) -> Iterator[tuple[int, int]]:
-    """Consecutive ranges of texts with at most ``BATCH_CHARS`` characters, or one longer text."""
-    start = total = 0
-    for i, size in enumerate(sizes):
-        if total and total + size > BATCH_CHARS:
-            yield start, i
-            start, total = i, 0
-        total += size
-    if start < len(sizes):
-        yield start, len(sizes)
+    """The words of all texts, each with the spaces before it, and where each text's words begin and end.
+
+    Every text that is not empty starts with one more space.
+    """
+    texts = pc.fill_null(texts.cast(pa.large_string()), "")
+    space, between = pa.scalar(" ", pa.large_string()), pa.scalar("", pa.large_string())
+    data, sizes = joined(pc.if_else(pc.equal(texts, ""), texts, pc.binary_join_element_wise(space, texts, between)))
+    is_space, ends = data == ord(" "), np.cumsum(sizes)
+    first = is_space.copy()
+    first[1:] &= ~is_space[:-1]
+    first[(ends - sizes)[sizes > 0]] = True
+    starts = np.flatnonzero(first)
+    words = pa.Array.from_buffers(pa.large_string(), len(starts), [None, pa.py_buffer(np.append(starts, len(data))), pa.py_buffer(data)])
+    return words, np.searchsorted(starts, np.concatenate([[0], ends]))
 
 
 def load(path: str) -> PieceModel:
@@ -348,14 +345,19 @@ def with_pieces(df: DataFrame, model: PieceModel, text: str = "text") -> DataFra
     """Add ``piece_ids``, ``n_pieces``, and ``restored``: whether decoding gives the text back.
 
     A NULL text has no pieces, like an empty one. Only the space mark of the vocabulary
-    itself is not restored: it comes back as a space.
+    itself is not restored: it comes back as a space. Encoding and comparing share one Python
+    task, which decodes text by text.
     """
-    added = df.drop("piece_ids", "n_pieces", "restored").withColumn("piece_ids", encoded(F.col(text), model))
-
-    def same(found: pa.Array, texts: pa.Array) -> pa.Array:
-        """Decodes text by text, so that no second copy of a batch's texts builds up."""
-        pairs = zip(found, texts, strict=True)
-        return pa.array((model.decode(ids.values.to_numpy().tolist()) == (t.as_py() or "") for ids, t in pairs), pa.bool_())
-
-    restored = F.arrow_udf(same, "boolean")("piece_ids", text)
-    return added.withColumns({"n_pieces": F.size("piece_ids"), "restored": restored})
+    same = lambda ids, text: model.decode(ids.values.to_numpy().tolist()) == (text.as_py() or "")
+
+    def batch(texts: pa.Array) -> pa.Array:
+        found, restored = [pa.array([], pa.list_(pa.int32()))], []
+        for part in model.encode_parts(texts):
+            restored += map(same, part, texts[len(restored) : len(restored) + len(part)])
+            found.append(part)
+        return pa.StructArray.from_arrays([pa.concat_arrays(found), pa.array(restored, pa.bool_())], ["piece_ids", "restored"])
+
+    pieces = F.arrow_udf(batch, "piece_ids array<int>, restored boolean")(text)
+    added = df.drop("piece_ids", "n_pieces", "restored").withColumn("_pieces", pieces)
+    columns = [c for c in added.columns if c != "_pieces"]
+    return added.select(*columns, "_pieces.piece_ids", F.size("_pieces.piece_ids").alias("n_pieces"), "_pieces.restored")

@@ -66,3 +66,17 @@ def test_masking_replaces_every_span_once(spark):
     df = spark.createDataFrame([(text,), (None,), ("clean",)], "text string")
     got = [r[0] for r in df.select(personal_data.masked(F.col("text"), personal_data.personal_spans(F.col("text")))).collect()]
     assert got == ["write to <email> or <phone> now", None, "clean"]
+
+
+def test_many_spans_in_one_text(spark):
+    # Made-up addresses, some in each other's way: an IP address also reads as part of an e-mail address.
+    text = "".join(f"é {i % 256}.7.{i % 7}.1 and x{i}@{i % 256}.2.3.4, " for i in range(20_000))
+    df = spark.createDataFrame([(text,), ("no data",)], "text string").withColumn("spans", personal_data.personal_spans(F.col("text")))
+    row = df.select("spans", personal_data.masked(F.col("text"), F.col("spans")).alias("masked")).first()
+    assert {(s.kind, s.start, s.end) for s in row.spans if s.kind in PATTERNS} == expected(text)
+    assert row.masked == "é <ip> and <email>, " * 20_000
+
+
+def test_empty_table(spark):
+    df = spark.createDataFrame([], "text string")
+    assert df.select(personal_data.masked(F.col("text"), personal_data.personal_spans(F.col("text")))).collect() == []

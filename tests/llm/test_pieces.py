@@ -17,7 +17,7 @@ MODEL = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "piece_bpe_32k.model")
 needs_model = pytest.mark.skipif(not os.path.exists(MODEL), reason="TOKENIZER_DIR names no folder with a piece model")
 
 # Texts made up for the test.
-TEXTS = ["", " ", "  a   b ", "▁a", "\n\t", "</s><s>", "a" * 500, " " * 40, "日本語テキスト 漢字", "é\x00b", "😀x😀", "word " * 3_000]
+TEXTS = ["", " ", "  a   b ", "▁a", "\n\t", "</s><s>", "a" * 500, " " * 40, "日本語テキスト 漢字", "é\x00b", "😀x😀", "word " * 3_000, "".join(map(chr, range(0xE000, 0xF900)))]
 
 
 def random_texts(model: sentencepiece.SentencePieceProcessor, seed: int, n: int) -> list[str]:
