@@ -17,14 +17,12 @@ from branchflow.llm import language, mixing, personal_data, pieces, simhash
 from branchflow.llm.common import stored, word_count
 from branchflow.sources.tables import read_table
 
-TEXTS_AT_ONCE = 2_500
-
 
 def known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents in a language that can be told; the others go. Sets ``lang`` where it was missing."""
     model = language.learn(docs)
     found = docs.withColumn("_found", language.predicted(model))
-    told = (F.col("_found.lang_pred") != language.UNDETERMINED) & (F.col("_found.score") >= language.LEAST_SCORE)
+    told = (F.col("_found.lang_pred") != language.UNDETERMINED) & (F.col("_found.familiar") >= language.LEAST_FAMILIAR)
     return found.where(told).withColumn("lang", F.coalesce("lang", "_found.lang_pred")).select(*docs.columns)
 
 
@@ -34,7 +32,7 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
     Ids may repeat or be missing, so rows are told apart by a number that is written with
     them. Among rows with one id, a hash of their content decides.
     """
-    content = F.xxhash64(*docs.columns)
+    content = F.xxhash64(*[field.name for field in docs.schema if "map<" not in field.dataType.simpleString()])  # maps have no hash
     rows = stored(docs.withColumn("_content", content).withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
     order = F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "_content", "_row")
     groups = simhash.near_duplicates(rows, "_row").join(rows.select("_row", "doc_id", "_content"), "_row")
@@ -57,13 +55,7 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Piece ids of every document, with its source and language.
-
-    Python tasks get fewer texts at once from here on: texts, their distinct words and
-    their ids are in memory together, beside what the executor keeps from earlier stages.
-    """
-    rows = "spark.sql.execution.arrow.maxRecordsPerBatch"
-    spark.conf.set(rows, str(min(TEXTS_AT_ONCE, int(spark.conf.get(rows)))))
+    """Piece ids of every document, with its source and language."""
     model = pieces.load(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     return pieces.with_pieces(docs.select("doc_id", "source", "lang", "text"), model).drop("text")
 
