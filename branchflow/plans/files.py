@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from branchflow.functions.records import BSMS_TRANS_FIELDS, TRANSACTION_LOG_FIELDS, decode_lenient, with_fields
 from branchflow.plans.journal_reports import DEFAULT_DAY
 from branchflow.session import ensure_database, run_folder, run_table_name
-from branchflow.sinks.tables import create_table, insert_partition
+from branchflow.sinks.tables import create_table, insert_partition, point_table
 from branchflow.sources.tables import read_table
 
 BSMS_PREFIX = "bsms_trans/"
@@ -42,6 +42,12 @@ def _lines(spark: SparkSession, data_dir: str, prefix: str) -> DataFrame:
     return read_table(spark, data_dir, "trans_files").where(F.col("file_name").startswith(prefix))
 
 
+def filed_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The BSMS transaction lines with all their fields, by field name; short lines are left out."""
+    lines = _lines(spark, data_dir, BSMS_PREFIX).dropDuplicates(["file_name", "line_no"])
+    return with_fields(lines, "line", BSMS_TRANS_FIELDS, "|").where(F.size("_parts") >= len(BSMS_TRANS_FIELDS)).drop("_parts")
+
+
 def bsms_file_load(
     spark: SparkSession, data_dir: str, staging_table: str | None = None, quarantine_table: str | None = None
 ) -> DataFrame:
@@ -50,6 +56,7 @@ def bsms_file_load(
     Lines copied twice load once. The lines are split and written in one pass,
     partitioned into accepted and quarantined parts; the staging table holds the
     39 named fields of accepted lines and the quarantine table the raw short lines.
+    A rerun on the same tables replaces what they show.
     """
     ensure_database(spark)
     folder = run_folder(spark, "bsms_load")
@@ -61,8 +68,8 @@ def bsms_file_load(
     staging_table = staging_table or run_table_name("bsms_staging")
     quarantine_table = quarantine_table or run_table_name("bsms_quarantine")
     field_ddl = ", ".join(f"`{name}` string" for name in BSMS_TRANS_FIELDS)
-    create_table(spark, staging_table, f"file_name string, line_no bigint, {field_ddl}", f"{folder}/_status=accepted")
-    create_table(spark, quarantine_table, "file_name string, line_no bigint, line string", f"{folder}/_status=quarantined")
+    point_table(spark, staging_table, f"file_name string, line_no bigint, {field_ddl}", f"{folder}/_status=accepted")
+    point_table(spark, quarantine_table, "file_name string, line_no bigint, line string", f"{folder}/_status=quarantined")
     return spark.table(staging_table).select(
         "file_name", "line_no",
         F.col("TransactionJournalID").alias("transaction_journal_id"),

@@ -17,7 +17,7 @@ from branchflow.operators.relational import distinct_rows, sample_rows
 from branchflow.plans.journal_reports import PARSED_TIME_SQL, SERVICE_DURATION_ALL_DAYS_SQL
 from branchflow.session import ensure_database, run_folder, run_table_name, use_utc
 from branchflow.sinks import keyed
-from branchflow.sinks.tables import create_table, create_table_as, insert_select, overwrite_partitions
+from branchflow.sinks.tables import create_table, create_table_as, insert_select, overwrite_partitions, point_table
 from branchflow.sources.tables import read_table
 
 JOURNAL_COLUMNS = (
@@ -27,7 +27,7 @@ JOURNAL_COLUMNS = (
     "modified_time string, day string"
 )
 
-_PRECISE_TIME_SQL = (
+PRECISE_TIME_SQL = (
     "CASE WHEN regexp_matches(trim(modified_time), '^\\d{4}-\\d{2}-\\d{2} \\d{2}:\\d{2}:\\d{2}(\\.\\d+)?$') "
     "THEN TRY_CAST(trim(modified_time) AS TIMESTAMP) END"
 )
@@ -43,9 +43,9 @@ WHERE rn = 1 AND inc_flag <> 'D'
 """
 
 JOURNAL_TYPED_VIEW_SQL = f"""
-SELECT journal_id, {_PRECISE_TIME_SQL} AS modified_at, TRY_CAST(out_amount AS DECIMAL(18,2)) AS amount,
+SELECT journal_id, {PRECISE_TIME_SQL} AS modified_at, TRY_CAST(out_amount AS DECIMAL(18,2)) AS amount,
        CAST(try_strptime(day, '%Y%m%d') AS DATE) AS day_date, upper(trim(currency)) AS currency,
-       {_PRECISE_TIME_SQL} + INTERVAL 8 HOURS AS local_time
+       {PRECISE_TIME_SQL} + INTERVAL 8 HOURS AS local_time
 FROM journal
 """
 
@@ -55,7 +55,7 @@ SELECT journal_id, inc_flag, day, reason FROM (
                  WHEN customer_no IS NULL OR trim(customer_no) = '' THEN 'no_customer'
                  WHEN out_amount IS NOT NULL AND TRY_CAST(out_amount AS DECIMAL(18,2)) IS NULL THEN 'bad_amount'
                  WHEN strftime(t, '%Y%m%d') <> day THEN 'late' END AS reason
-  FROM (SELECT *, {_PRECISE_TIME_SQL} AS t FROM journal))
+  FROM (SELECT *, {PRECISE_TIME_SQL} AS t FROM journal))
 WHERE reason IS NOT NULL
 """
 
@@ -121,13 +121,13 @@ def journal_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def journal_current_state(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Inserts, corrections and deletes merged into the current state of each entry.
 
-    The merge is an upsert into a keyed store: rerunning appends identical
-    candidates and leaves the state unchanged; deleted entries disappear.
+    The merge is an upsert into a keyed store: rerunning leaves the state
+    unchanged; deleted entries disappear.
     """
     store = store or run_folder(spark, "journal_state")
     rows, order, deleted = ops.current_state_candidates(_journal(spark, data_dir))
     keyed.upsert(rows, store, ["journal_id"], order, batch_id=0, deleted=deleted)
-    return keyed.current(spark, store, ["journal_id"]).select(
+    return keyed.current(spark, store).select(
         "journal_id", "branch_id", "teller_id", "customer_no", "out_amount", "modified_time", "day"
     )
 
@@ -142,7 +142,8 @@ def journal_quarantine(spark: SparkSession, data_dir: str, clean_table: str | No
     """Split raw rows into a clean table and a quarantine table with the failed check.
 
     Both tables are fed from one scan: the rows are written once, in a folder for each
-    outcome, and each table is a view onto its folder, which may be empty.
+    outcome, and each table shows its folder, which may be empty. A rerun on the same tables replaces
+    what they show.
     """
     ensure_database(spark)
     folder = run_folder(spark, "journal_checks")
@@ -152,8 +153,8 @@ def journal_quarantine(spark: SparkSession, data_dir: str, clean_table: str | No
     checked.withColumn("_status", status).write.partitionBy("_status").parquet(folder)
     clean_table = clean_table or run_table_name("journal_clean")
     quarantine_table = quarantine_table or run_table_name("journal_quarantine")
-    create_table(spark, clean_table, JOURNAL_COLUMNS, f"{folder}/_status=passed")
-    create_table(spark, quarantine_table, f"{JOURNAL_COLUMNS}, reason string", f"{folder}/_status=failed")
+    point_table(spark, clean_table, JOURNAL_COLUMNS, f"{folder}/_status=passed")
+    point_table(spark, quarantine_table, f"{JOURNAL_COLUMNS}, reason string", f"{folder}/_status=failed")
     return spark.table(quarantine_table).select("journal_id", "inc_flag", "day", "reason")
 
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,7 +25,7 @@ from branchflow.sinks.jdbc import local_database_url, read_jdbc
 from branchflow.sinks.rows import DbApiRowWriter, local_database, read_rows, stream_to_writer
 from branchflow.sources.tables import read_table
 from branchflow.sources.topics import mirror_to_folder_topic, stream_envelopes, stream_folder_topic
-from branchflow.streaming import ingest, joins, windows
+from branchflow.streaming import deadlines, ingest, joins, windows
 from branchflow.streaming.runner import checkpoint_folder, finish, read_batches, run, stop_between_batches
 
 PACED_RECORDS_PER_PARTITION = 10_000
@@ -258,7 +259,7 @@ def cash_plan_offset_ledger(
     stream = ingest.resume_from_ledger(_stream(spark, data_dir, "cash_plan", stream), saved)
     finish(ingest.cash_plans_to_table(stream, landing, quarantine, f"{folder}/checkpoint", trigger,
                                       after_batch=ingest.ledger_writer(ledger)))
-    return keyed.current(spark, ledger, ["topic", "partition"]).select(
+    return keyed.current(spark, ledger).select(
         "topic", "partition", F.col("next_offset").cast("bigint")
     )
 
@@ -268,7 +269,7 @@ def _read_ledger(spark: SparkSession, path: str) -> DataFrame | None:
     from pyspark.errors import AnalysisException
 
     try:
-        return keyed.current(spark, path, ["topic", "partition"]).select("topic", "partition", "next_offset")
+        return keyed.current(spark, path).select("topic", "partition", "next_offset")
     except AnalysisException:
         return None
 
@@ -298,7 +299,7 @@ def cash_plan_to_hashes(
     folder = run_folder(spark, "cash_plan_hashes")
     source = _stream(spark, data_dir, "cash_plan", stream)
     finish(ingest.cash_plans_to_hashes(source, f"{folder}/store", f"{folder}/audit", f"{folder}/checkpoint", trigger=trigger))
-    return ingest.resolve_hashes(read_batches(spark, f"{folder}/store"))
+    return ingest.resolve_hashes(keyed.current(spark, f"{folder}/store"))
 
 
 def cash_plan_upsert_documents(
@@ -308,7 +309,7 @@ def cash_plan_upsert_documents(
     folder = run_folder(spark, "cash_plan_documents")
     source = _stream(spark, data_dir, "cash_plan", stream)
     finish(ingest.cash_plans_to_documents(source, f"{folder}/store", f"{folder}/checkpoint", trigger))
-    return keyed.current(spark, f"{folder}/store", ["_id"]).select("_id", *ingest.DOCUMENT_FIELDS)
+    return keyed.current(spark, f"{folder}/store").select("_id", *ingest.DOCUMENT_FIELDS)
 
 
 def cash_plan_json_decode(
@@ -388,7 +389,7 @@ def word_counts_to_hashes(
         counts, F.col("word"), F.date_format("window_start", "yyyy-MM-dd HH:mm:ss"), F.col("n").cast("string"),
         f"{folder}/store", f"{folder}/checkpoint", trigger,
     ))
-    return keyed.current(spark, f"{folder}/store", ["key", "field"]).select("key", "field", "value")
+    return keyed.current(spark, f"{folder}/store").select("key", "field", "value")
 
 
 def face_trans_batch_join(
@@ -432,29 +433,60 @@ def unpaired_scenario_records(
     return joins.unpaired(read_batches(spark, f"{folder}/counts"))
 
 
+SCENARIO_DEADLINE_WATCH_SQL = """
+WITH k AS (SELECT decode(key) AS key, string_split(decode(value), '|') AS p, timestamp FROM envelopes WHERE topic = 'scenario_log' AND key IS NOT NULL),
+r AS (SELECT p[22] AS id, timestamp AS face, NULL AS trans FROM k WHERE starts_with(key, 'facerecglog') AND len(p) >= 32
+      UNION ALL SELECT p[11], NULL, timestamp FROM k WHERE starts_with(key, 'transactionlog') AND len(p) >= 30)
+SELECT id AS scenario_instance_id, min(face) AS face_at, min(trans) AS transaction_at,
+       CASE WHEN min(trans) IS NULL THEN 'no_transaction' WHEN min(face) IS NULL THEN 'no_face'
+            WHEN abs(epoch_us(min(face)) - epoch_us(min(trans))) <= 600000000 THEN 'in_time' ELSE 'late' END AS outcome
+FROM r GROUP BY id
+"""
+
+
+def scenario_deadline_watch(
+    spark: SparkSession, data_dir: str, limit_seconds: int = 600, stream: DataFrame | None = None, trigger: str | None = None
+) -> DataFrame:
+    """Whether each scenario instance had both its face check and its transaction within ten minutes.
+
+    Reports are appended to files as records arrive and deadlines pass; the last one on each
+    instance is returned. An instance still waiting when the topic ends counts as incomplete.
+    """
+    folder = run_folder(spark, "scenario_deadlines")
+    reports = joins.watched_scenarios(_stream(spark, data_dir, "scenario_log", stream), limit_seconds)
+    finish(run(reports.writeStream.format("parquet").option("path", f"{folder}/reports").option("checkpointLocation", f"{folder}/checkpoint"), trigger))
+    last = deadlines.last_reports(spark.read.parquet(f"{folder}/reports"))
+    missing = F.when(F.col("first_at").isNull(), "no_face").when(F.col("second_at").isNull(), "no_transaction")
+    return last.select(
+        F.col("key").alias("scenario_instance_id"), F.col("first_at").alias("face_at"), F.col("second_at").alias("transaction_at"),
+        F.coalesce(missing, "outcome").alias("outcome"),
+    )
+
+
 WORD_TABLE = 'CREATE TABLE words ("partition" INT, "offset" INT, event_time TEXT, word TEXT, n INT, PRIMARY KEY ("partition", "offset"))'
 WORD_ROWS = "partition int, offset long, event_time string, word string, n int"
 
 
 def word_messages_row_writer(
-    spark: SparkSession, data_dir: str, connect: Callable[[], Any] | None = None, stream: DataFrame | None = None,
-    trigger: str = "10 seconds",
+    spark: SparkSession, data_dir: str, writer: Any | None = None, read_back: Callable[[], DataFrame] | None = None,
+    stream: DataFrame | None = None, trigger: str = "10 seconds",
 ) -> DataFrame:
-    """Every word message written row by row to a relational table, once however often it is delivered.
+    """Every word message written row by row to a table, once however often it is delivered.
 
-    ``connect`` opens the database that has the table; without it a local session gets a
-    SQLite file. The table's key lets a replayed row change nothing.
+    ``writer`` is any object with ``open``, ``process`` and ``close`` as ``foreach`` calls them,
+    and ``read_back`` returns what its table holds then. A replayed row must change nothing:
+    (partition, offset) is its key. Without them a local session writes to an SQLite file.
     """
-    connect = connect or local_database(spark, "word_rows", WORD_TABLE)
-    columns = ["partition", "offset", "event_time", "word", "n"]
+    if writer is None:
+        connect = local_database(spark, "word_rows", WORD_TABLE)
+        writer = DbApiRowWriter(connect, "INSERT OR IGNORE INTO words VALUES (?, ?, ?, ?, ?)", ["partition", "offset", "event_time", "word", "n"])
+        read_back = partial(read_rows, spark, connect, 'SELECT * FROM words WHERE "offset" % ? = ?', WORD_ROWS)
     rows = _stream(spark, data_dir, "words", stream).select(
         "partition", "offset", F.date_format("timestamp", "yyyy-MM-dd HH:mm:ss.SSSSSS").alias("event_time"),
         text_of("value").alias("word"), F.lit(1).alias("n"),
     )
-    writer = DbApiRowWriter(connect, "INSERT OR IGNORE INTO words VALUES (?, ?, ?, ?, ?)", columns)
     finish(stream_to_writer(rows, writer, checkpoint_folder(spark, "word_rows"), trigger=trigger))
-    found = read_rows(spark, connect, 'SELECT * FROM words WHERE "offset" % ? = ?', WORD_ROWS)
-    return found.withColumn("event_time", F.to_timestamp("event_time"))
+    return read_back().withColumn("event_time", F.to_timestamp("event_time"))
 
 
 def _transaction_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:

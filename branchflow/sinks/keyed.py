@@ -1,88 +1,74 @@
-"""A keyed store on shared files: upserts that a replayed batch cannot corrupt.
+"""A keyed store on shared files: upserts that replace only the buckets they touch.
 
-Each write appends one batch of candidate rows under ``<path>/batch_id=<n>/``.
-Nothing is overwritten or deleted, so writing the same batch twice only adds
-identical candidates. Reading resolves every key to its winning candidate with
-an aggregation (``max_by`` over an order struct), which is partial-aggregated per
-task and therefore safe when one key is very hot.
-
-Every so many batches the winners so far are also written under ``<path>-compacted``;
-reads then take the latest of these and only the batches after it.
+Keys are dealt out to buckets by their hash. An upsert merges its rows with those of their
+buckets and writes these buckets anew, into a folder of its own; the others stay as they are.
+Which folder holds which bucket is written down last, as a list in a single file. That file is
+there as a whole or not at all, so what a failed run left half-written is never read, and a
+replayed batch leads to the same state. Earlier folders stay for readers that still use them.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-BATCH = "batch_id"
+BATCH = "_batch"
 ORDER = "_order"
 DELETED = "_deleted"
-UPTO = "_upto"
-COMPACT_EVERY = 50
-
+BUCKET = "_bucket"
+BUCKETS = 16
+NO_ROWS = -1  # stands in the list for an empty folder, which keeps the columns of a store without rows
 
-def append_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    """Append candidate rows of one batch; replays of the batch append identical rows."""
-    df.withColumn(BATCH, F.lit(batch_id).cast("long")).write.mode("append").partitionBy(BATCH).parquet(path)
 
-
-def candidates(spark: SparkSession, path: str) -> DataFrame:
-    """The winners of the latest compaction, if there is one, and all batches after it."""
-    batches = spark.read.parquet(path)
-    try:
-        compacted = spark.read.parquet(f"{path}-compacted")
-    except AnalysisException:  # not compacted yet
-        return batches
-    upto = compacted.agg(F.max(UPTO)).first()[0]
-    return compacted.where(F.col(UPTO) == upto).drop(UPTO).unionByName(batches.where(F.col(BATCH) > upto))
+def _folders(spark: SparkSession, path: str) -> tuple[int, dict[int, str]]:
+    """The number of the latest list and its folder for each bucket; there are few of both."""
+    lists = spark.read.parquet(f"{path}/lists")
+    latest = lists.agg(F.max("number")).first()[0]
+    return latest, {row["bucket"]: row["folder"] for row in lists.where(F.col("number") == latest).collect()}
 
 
 def _winners(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per key the candidate with the greatest (order, batch), deleted ones included."""
+    """Per key the row with the greatest (order, batch), deleted ones included."""
     payload = [c for c in rows.columns if c not in keys]
     return rows.groupBy(*keys).agg(F.max_by(F.struct(*payload), F.struct(ORDER, BATCH)).alias("_best")).select(*keys, "_best.*")
 
 
-def compact(spark: SparkSession, path: str, keys: Sequence[str], upto: int) -> None:
-    """Write the winners among all batches up to ``upto``; a replay writes the same rows again."""
-    rows = candidates(spark, path).where(F.col(BATCH) <= upto)
-    _winners(rows, keys).withColumn(UPTO, F.lit(upto).cast("long")).write.mode("append").partitionBy(UPTO).parquet(f"{path}-compacted")
-
-
 def upsert(
-    df: DataFrame,
-    path: str,
-    keys: Sequence[str],
-    order: Sequence[Column],
-    batch_id: int,
-    deleted: Column | None = None,
-    compact_every: int = COMPACT_EVERY,
+    df: DataFrame, path: str, keys: Sequence[str], order: Sequence[Column], batch_id: int, deleted: Column | None = None, buckets: int = BUCKETS
 ) -> None:
-    """Keep the latest row per key of this batch as a candidate for the store.
+    """Keep the latest row per key among those of this batch and of the store.
 
-    ``order`` decides the winner among rows of a key (greatest wins) and is
-    stored with the row, so later reads resolve across batches by the same
-    order, then by batch. ``deleted`` marks rows whose key should disappear.
+    ``order`` decides (greatest wins, then the later batch) and is stored with the row.
+    ``deleted`` marks rows whose key should disappear. ``buckets`` stays the same for a store;
+    take so many that one of them is a small part of a batch's work.
     """
-    payload = [c for c in df.columns if c not in keys]
-    candidates = df.select(
-        *keys,
-        *payload,
-        F.struct(*order).alias(ORDER),
-        (deleted if deleted is not None else F.lit(False)).alias(DELETED),
-    )
-    best = F.max_by(F.struct(*payload, DELETED), ORDER).alias("_best")
-    latest = candidates.groupBy(*keys).agg(best, F.max(ORDER).alias(ORDER)).select(*keys, "_best.*", ORDER)
-    append_batch(latest, path, batch_id)
-    if batch_id and batch_id % compact_every == 0:
-        compact(df.sparkSession, path, keys, batch_id)
-
-
-def current(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:
-    """The store's state: per key the candidate with the greatest (order, batch), deletes applied."""
-    state = _winners(candidates(spark, path), keys)
-    return state.where(~F.col(DELETED)).drop(DELETED, ORDER, BATCH)
+    spark, folder = df.sparkSession, f"{path}/rows/{uuid.uuid4().hex}"
+    marks = {ORDER: F.struct(*order), DELETED: F.lit(False) if deleted is None else deleted, BATCH: F.lit(batch_id).cast("long")}
+    new = _winners(df.select("*", *[mark.alias(name) for name, mark in marks.items()]), keys)
+    bucket = F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")
+    new = new.withColumn(BUCKET, bucket).persist()
+    touched = [row[0] for row in new.select(BUCKET).distinct().collect()]
+    try:
+        number, folders = _folders(spark, path)
+    except AnalysisException:  # a new store
+        number, folders = 0, {NO_ROWS: f"{folder}-empty"}
+        new.drop(BUCKET).limit(0).write.parquet(folders[NO_ROWS])
+    held = [folders[b] for b in touched if b in folders]
+    rows = new.drop(BUCKET)
+    if held:
+        rows = rows.unionByName(spark.read.schema(rows.schema).parquet(*held))
+    _winners(rows, keys).withColumn(BUCKET, bucket).hint("rebalance", BUCKET).write.partitionBy(BUCKET).parquet(folder)
+    folders |= {b: f"{folder}/{BUCKET}={b}" for b in touched}
+    listed = spark.createDataFrame([(number + 1, b, f) for b, f in folders.items()], "number long, bucket int, folder string")
+    listed.coalesce(1).write.mode("append").parquet(f"{path}/lists")
+    new.unpersist()
+
+
+def current(spark: SparkSession, path: str) -> DataFrame:
+    """The store's rows, one per key, without the deleted ones. Raises AnalysisException before the first upsert."""
+    _, folders = _folders(spark, path)
+    return spark.read.parquet(*folders.values()).where(~F.col(DELETED)).drop(DELETED, ORDER, BATCH)

@@ -31,6 +31,15 @@ def create_table(
     )
 
 
+def point_table(spark: SparkSession, name: str, columns: str, location: str) -> None:
+    """Let a table show the files in a folder: a new table, or one that showed another folder so far."""
+    if spark.catalog.tableExists(name):
+        spark.sql(f"ALTER TABLE {_quote(name)} SET LOCATION '{location}'")
+        spark.catalog.refreshTable(name)
+    else:
+        create_table(spark, name, columns, location)
+
+
 def insert_select(df: DataFrame, table: str, overwrite: bool = False) -> None:
     """Append (or overwrite) a result into an existing table, binding columns by position."""
     df.write.insertInto(table, overwrite=overwrite)

@@ -19,6 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from branchflow.functions.records import field, split_fields, text_of
 from branchflow.operators.messages import FACE_PREFIX, TRANSACTION_PREFIX
+from branchflow.streaming.deadlines import complete_in_time
 from branchflow.streaming.runner import run, write_batch
 
 FACE_FIELDS, FACE_KEY_AT = 32, 21
@@ -167,3 +168,13 @@ def windowed_branch_pairs(
     return counts.select(
         F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "branch_id", "pairs"
     )
+
+
+def watched_scenarios(stream: DataFrame, limit_seconds: int) -> DataFrame:
+    """Reports on whether face checks (first) and transactions (second) of an instance come in time."""
+    rows = stream.where(F.col("topic") == "scenario_log").select("timestamp", text_of("key").alias("_key"), split_fields(text_of("value"), "|").alias("_parts"))
+    is_record = lambda prefix, fields: F.col("_key").startswith(prefix) & (F.size("_parts") >= fields)
+    is_face = is_record(FACE_PREFIX, FACE_FIELDS)
+    instance = F.when(is_face, field(F.col("_parts"), FACE_KEY_AT)).when(is_record(TRANSACTION_PREFIX, TRANSACTION_FIELDS), field(F.col("_parts"), TRANSACTION_KEY_AT))
+    records = rows.select("timestamp", instance.alias("scenario_instance_id"), is_face.alias("is_face"))
+    return complete_in_time(records, "scenario_instance_id", "timestamp", F.col("is_face"), limit_seconds)

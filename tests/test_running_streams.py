@@ -81,7 +81,7 @@ def test_a_running_job_takes_up_new_files(spark, tmp_path):
                                      out, str(tmp_path / "checkpoint"), trigger="1 second")
 
     def words():
-        return {r.key for r in keyed.current(spark, out, ["key", "field"]).collect()}
+        return {r.key for r in keyed.current(spark, out).collect()}
 
     try:
         query.processAllAvailable()
@@ -111,24 +111,6 @@ def test_late_batch_reads_only_its_own_blocks(spark, tmp_path, monkeypatch):
     assert spark.table(landing).count() == 50
 
 
-def test_compacted_store_reads_the_same(spark, tmp_path):
-    def put(store, batch, rows, compact_every):
-        df = spark.createDataFrame(rows, "k string, o int, v string")
-        keyed.upsert(df, store, ["k"], [F.col("o")], batch, deleted=F.col("v") == "gone", compact_every=compact_every)
-
-    batches = [[("a", 1, "x"), ("b", 5, "y"), ("c", 3, "gone")], [("a", 2, "x2"), ("b", 0, "old")], [("c", 1, "older"), ("d", 1, "z")], [("d", 2, "gone"), ("a", 2, "x3")]]
-    states = []
-    for every in (100, 1, 2):
-        store = str(tmp_path / f"store{every}")
-        for batch, rows in enumerate(batches):
-            put(store, batch, rows, every)
-            put(store, batch, rows, every)  # a replay
-        states.append(sorted(map(tuple, keyed.current(spark, store, ["k"]).select("k", "v").collect())))
-    assert states == [[("a", "x3"), ("b", "y")]] * 3
-    left = {(r.k, r.v) for r in keyed.candidates(spark, str(tmp_path / "store2")).collect()}
-    assert ("a", "x2") in left and ("a", "x") not in left  # what lost before the compaction is no longer read
-
-
 def test_paced_topic_drains_partitions_side_by_side(spark, tmp_path):
     rows = [message("cash_plan", p, o, 0, None, "x") for p in (0, 1, 2) for o in range(25 if p else 7)]
     mirror_to_folder_topic(spark.createDataFrame(rows, ENVELOPE_SCHEMA).repartition(4), str(tmp_path / "topic"), 10)

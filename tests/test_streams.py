@@ -85,9 +85,9 @@ def test_keyed_store_replay_changes_nothing(spark, tmp_path):
     rows = spark.createDataFrame([("a", 1, "x"), ("a", 2, "y"), ("b", 1, None)], "k string, o int, v string")
     store = str(tmp_path / "store")
     keyed.upsert(rows, store, ["k"], [F.col("o")], batch_id=0)
-    first = sorted(map(tuple, keyed.current(spark, store, ["k"]).select("k", "v").collect()), key=repr)
+    first = sorted(map(tuple, keyed.current(spark, store).select("k", "v").collect()), key=repr)
     keyed.upsert(rows, store, ["k"], [F.col("o")], batch_id=0)
-    assert sorted(map(tuple, keyed.current(spark, store, ["k"]).select("k", "v").collect()), key=repr) == first
+    assert sorted(map(tuple, keyed.current(spark, store).select("k", "v").collect()), key=repr) == first
     assert first == [("a", "y"), ("b", None)]
 
 
