@@ -27,7 +27,7 @@ from branchflow.sources.tables import read_table
 SPACE = "▁"
 UNIGRAM, MERGES = 1, 2
 # Characters of text segmented at once.
-BATCH_CHARS = 500_000
+BATCH_CHARS = 2_000_000
 # Words that advance together; their arrays stay in a processor's cache.
 GROUP_WORDS = 32_768
 # Words whose pieces are remembered from one such batch to the next.
