@@ -19,6 +19,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BooleanType, IntegerType, StructField, StructType
 from sentencepiece import sentencepiece_model_pb2
 
 from branchflow.llm.arrays import joined, slices
@@ -338,26 +339,28 @@ def document_pieces(spark: SparkSession, data_dir: str, model_path: str | None =
     ``model_path`` defaults to the piece model in the folder that TOKENIZER_DIR names.
     """
     model = load(model_path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
-    return with_pieces(read_table(spark, data_dir, "documents").select("doc_id", "text"), model).drop("text")
+    return with_pieces(read_table(spark, data_dir, "documents"), model, columns=["doc_id"])
 
 
-def with_pieces(df: DataFrame, model: PieceModel, text: str = "text") -> DataFrame:
+def with_pieces(df: DataFrame, model: PieceModel, text: str = "text", columns: Sequence[str] | None = None) -> DataFrame:
     """Add ``piece_ids``, ``n_pieces``, and ``restored``: whether decoding gives the text back.
 
     A NULL text has no pieces, like an empty one. Only the space mark of the vocabulary
     itself is not restored: it comes back as a space. Encoding and comparing share one Python
-    task, which decodes text by text.
+    task, which passes its results on part by part, so that they never build up. Of the
+    table's own columns, ``columns`` are kept, by default all.
     """
     same = lambda ids, text: model.decode(ids.values.to_numpy().tolist()) == (text.as_py() or "")
-
-    def batch(texts: pa.Array) -> pa.Array:
-        found, restored = [pa.array([], pa.list_(pa.int32()))], []
-        for part in model.encode_parts(texts):
-            restored += map(same, part, texts[len(restored) : len(restored) + len(part)])
-            found.append(part)
-        return pa.StructArray.from_arrays([pa.concat_arrays(found), pa.array(restored, pa.bool_())], ["piece_ids", "restored"])
-
-    pieces = F.arrow_udf(batch, "piece_ids array<int>, restored boolean")(text)
-    added = df.drop("piece_ids", "n_pieces", "restored").withColumn("_pieces", pieces)
-    columns = [c for c in added.columns if c != "_pieces"]
-    return added.select(*columns, "_pieces.piece_ids", F.size("_pieces.piece_ids").alias("n_pieces"), "_pieces.restored")
+    others = (df if columns is None else df.select(*columns)).drop("piece_ids", "n_pieces", "restored")
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            start = 0
+            for ids in model.encode_parts(batch["_text"]):
+                rows, start = batch.slice(start, len(ids)), start + len(ids)
+                restored = pa.array(map(same, ids, rows["_text"]), pa.bool_())
+                added = {"piece_ids": ids, "n_pieces": ids.value_lengths(), "restored": restored}
+                yield pa.RecordBatch.from_pydict(dict(zip(rows.schema.names[1:], rows.columns[1:], strict=True)) | added)
+
+    added = [StructField("piece_ids", ArrayType(IntegerType())), StructField("n_pieces", IntegerType()), StructField("restored", BooleanType())]
+    return df.select(F.col(text).alias("_text"), *others.columns).mapInArrow(encode, StructType([*others.schema, *added]))
