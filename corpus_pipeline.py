@@ -37,7 +37,7 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
     order = F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "_content", "_row")
     groups = simhash.near_duplicates(rows, "_row").join(rows.select("_row", "doc_id", "_content"), "_row")
     first = groups.groupBy("component_id").agg(F.min(order).alias("first")).select("first._row")
-    return rows.join(stored(first, "first-of-groups"), "_row", "left_semi").select(*docs.columns)
+    return rows.join(stored(first, "first-of-groups").hint("merge"), "_row", "left_semi").select(*docs.columns)
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -57,7 +57,7 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 def token_ids(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Piece ids of every document, with its source and language."""
     model = pieces.load(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
-    return pieces.with_pieces(docs.select("doc_id", "source", "lang", "text"), model).drop("text")
+    return pieces.with_pieces(docs, model, columns=["doc_id", "source", "lang"])
 
 
 STAGES = [
