@@ -32,7 +32,7 @@ BATCH_CHARS = 2_000_000
 # Words that advance together; their arrays stay in a processor's cache.
 GROUP_WORDS = 32_768
 # Words whose pieces are remembered from one such batch to the next.
-MOST_WORDS = 200_000
+MOST_WORDS = 100_000
 WORDS_AT_ONCE = 50_000
 UNKNOWN_PENALTY = 10.0
 BASE = 0x9E3779B97F4A7C15
@@ -361,6 +361,7 @@ def with_pieces(df: DataFrame, model: PieceModel, text: str = "text", columns: S
                 restored = pa.array(map(same, ids, rows["_text"]), pa.bool_())
                 added = {"piece_ids": ids, "n_pieces": ids.value_lengths(), "restored": restored}
                 yield pa.RecordBatch.from_pydict(dict(zip(rows.schema.names[1:], rows.columns[1:], strict=True)) | added)
+            pa.default_memory_pool().release_unused()  # the worker stays, and its executor needs the memory
 
     added = [StructField("piece_ids", ArrayType(IntegerType())), StructField("n_pieces", IntegerType()), StructField("restored", BooleanType())]
     return df.select(F.col(text).alias("_text"), *others.columns).mapInArrow(encode, StructType([*others.schema, *added]))
