@@ -198,15 +198,20 @@ def plan_vs_journal(plans: DataFrame, journal_entries: DataFrame) -> DataFrame:
     )
 
 
+def face_customers(envelopes: DataFrame) -> DataFrame:
+    """The trimmed customer number of every face check that names one, with the message's place and time."""
+    faces = envelopes.where(F.col("topic") == "scenario_log").select(
+        "partition", "offset", "timestamp", text_of("key").alias("_key"), split_fields(text_of("value"), "|").alias("_parts")
+    ).where(F.col("_key").startswith(FACE_PREFIX) & (F.size("_parts") >= 32))
+    return faces.select(
+        F.trim(field(F.col("_parts"), 14)).alias("customer_no"), "partition", "offset", "timestamp"
+    ).where(F.col("customer_no") != "")
+
+
 def channel_sets(journal: DataFrame, envelopes: DataFrame) -> DataFrame:
     """Customers seen at counters, in face checks, or both."""
     counter = journal.where(present("customer_no")).select(F.trim("customer_no").alias("customer_no")).distinct()
-    faces = envelopes.where(F.col("topic") == "scenario_log").select(
-        text_of("key").alias("_key"), split_fields(text_of("value"), "|").alias("_parts")
-    ).where(F.col("_key").startswith(FACE_PREFIX) & (F.size("_parts") >= 32))
-    face = faces.select(F.trim(field(F.col("_parts"), 14)).alias("customer_no")).where(
-        F.col("customer_no") != ""
-    ).distinct()
+    face = face_customers(envelopes).select("customer_no").distinct()
     both = join_keys(
         counter.withColumn("_counter", F.lit(True)), face.withColumn("_face", F.lit(True)),
         ["customer_no"], how="full", null_safe=False,

@@ -31,6 +31,14 @@ def _folders(spark: SparkSession, path: str) -> tuple[int, dict[int, str]]:
     return latest, {row["bucket"]: row["folder"] for row in lists.where(F.col("number") == latest).collect()}
 
 
+def version(spark: SparkSession, path: str) -> int:
+    """How many upserts the store has taken in; 0 before the first."""
+    try:
+        return _folders(spark, path)[0]
+    except AnalysisException:
+        return 0
+
+
 def _winners(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per key the row with the greatest (order, batch), deleted ones included."""
     payload = [c for c in rows.columns if c not in keys]
