@@ -115,7 +115,7 @@ def take_in_day(rows: DataFrame, day: str, books: Books) -> None:
     run = keyed.version(spark, books.entries) + 1
     stored = keyed.current(spark, books.entries) if run > 1 else None
     write_batch(_differences(rows, stored).withColumn("landing_day", F.lit(day)), books.differences, run)
-    keyed.upsert(rows, books.entries, ["journal_id"], _order(), batch_id=run)
+    keyed.upsert(rows, books.entries, ["journal_id"], _order(), batch_id=run, buckets=1)  # a day has entries for all buckets anyway
     noted = read_batches(spark, books.differences)
     changed_days = noted.where(F.col("landing_day") == day).select("business_day").distinct()
     overwrite_partitions(_totals(noted.join(changed_days, "business_day", "left_semi")), books.table)
