@@ -175,9 +175,10 @@ def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Personal data in every document: counts of the four basic kinds, and all spans."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     basic = KINDS[:4]
-    counts = [F.size(F.filter("found", lambda s, i=i: s["number"] == i)).cast("long").alias(f"n_{kind.name}") for i, kind in enumerate(basic)]
+    # The lambda takes the span only: Spark would pass the span's position as a second argument.
+    count = lambda kind: F.size(F.filter("found", lambda s: s["kind"] == kind.name)).cast("long")
     return docs.select("doc_id", personal_spans(F.col("text")).alias("found")).select(
-        "doc_id", *counts,
+        "doc_id", *[count(kind).alias(f"n_{kind.name}") for kind in basic],
         F.sha2(written(F.filter("found", lambda s: s["number"] < len(basic))).cast("binary"), 256).alias("base_sha256"),
         written(F.col("found")).alias("spans"),
     )

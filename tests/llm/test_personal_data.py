@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
 import re
 
@@ -55,6 +56,16 @@ def test_spans_match_plain_patterns(spark):
     assert basic == {i: expected(t) for i, t in enumerate(texts)}
 
 
+def test_documents_count_spans_of_each_basic_kind(spark, tmp_path):
+    texts = [*TEXTS[:-2], "write to 10.0.0.1 or 10.0.0.2, +1 234 555 7788, a@b.example"]  # the last one is made up too
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    for row in personal_data.document_personal_data(spark, str(tmp_path)).collect():
+        spans = sorted((start, list(PATTERNS).index(kind), end, kind) for kind, start, end in expected(texts[row.doc_id]))
+        assert [row[f"n_{kind}"] for kind in PATTERNS] == [sum(s[3] == kind for s in spans) for kind in PATTERNS]
+        joined = ",".join(f"{kind}:{start}:{end}" for start, _, end, kind in spans)
+        assert row.base_sha256 == hashlib.sha256(joined.encode()).hexdigest()
+
+
 def test_checksums_and_context_decide_the_added_kinds(spark):
     df = spark.createDataFrame([(t,) for t in TEXTS[6:8]], "text string")
     rows = df.select(personal_data.written(personal_data.personal_spans(F.col("text")))).collect()
