@@ -16,6 +16,7 @@ START = dt.datetime(2019, 1, 20, 8, tzinfo=dt.timezone.utc)
 CASES = [
     (st.cash_plan_json_decode, st.CASH_PLAN_JSON_DECODE_SQL, {"trigger": "1 second"}),
     (st.cash_plan_to_hashes, st.CASH_PLAN_TO_HASHES_SQL, {}),
+    (st.cash_plan_offset_ledger, st.CASH_PLAN_OFFSET_LEDGER_SQL, {}),
 ]
 
 
