@@ -18,6 +18,7 @@ CASES = [
     (st.cash_plan_to_hashes, st.CASH_PLAN_TO_HASHES_SQL, {}),
     (st.cash_plan_offset_ledger, st.CASH_PLAN_OFFSET_LEDGER_SQL, {}),
     (st.cash_plan_upsert_documents, st.CASH_PLAN_UPSERT_DOCUMENTS_SQL, {}),
+    (st.face_trans_batch_join, None, {}),
 ]
 
 
