@@ -19,6 +19,7 @@ CASES = [
     (st.cash_plan_offset_ledger, st.CASH_PLAN_OFFSET_LEDGER_SQL, {}),
     (st.cash_plan_upsert_documents, st.CASH_PLAN_UPSERT_DOCUMENTS_SQL, {}),
     (st.face_trans_batch_join, None, {}),
+    (st.face_log_file_join, st.FACE_LOG_FILE_JOIN_SQL, {}),
 ]
 
 
