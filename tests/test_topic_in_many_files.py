@@ -20,6 +20,7 @@ CASES = [
     (st.cash_plan_upsert_documents, st.CASH_PLAN_UPSERT_DOCUMENTS_SQL, {}),
     (st.face_trans_batch_join, None, {}),
     (st.face_log_file_join, st.FACE_LOG_FILE_JOIN_SQL, {}),
+    (st.face_trans_join_counts, st.FACE_TRANS_JOIN_COUNTS_SQL, {}),
 ]
 
 
