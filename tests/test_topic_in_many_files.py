@@ -22,6 +22,7 @@ CASES = [
     (st.face_log_file_join, st.FACE_LOG_FILE_JOIN_SQL, {}),
     (st.face_trans_join_counts, st.FACE_TRANS_JOIN_COUNTS_SQL, {}),
     (st.face_trans_stream_join, st.FACE_TRANS_STREAM_JOIN_SQL, {}),
+    (st.org_branch_batch_counts, None, {}),
 ]
 
 
