@@ -23,6 +23,7 @@ CASES = [
     (st.face_trans_join_counts, st.FACE_TRANS_JOIN_COUNTS_SQL, {}),
     (st.face_trans_stream_join, st.FACE_TRANS_STREAM_JOIN_SQL, {}),
     (st.org_branch_batch_counts, None, {}),
+    (st.org_branch_windowed_counts, st.ORG_BRANCH_WINDOWED_COUNTS_SQL, {}),
 ]
 
 
