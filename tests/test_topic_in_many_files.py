@@ -24,6 +24,7 @@ CASES = [
     (st.face_trans_stream_join, st.FACE_TRANS_STREAM_JOIN_SQL, {}),
     (st.org_branch_batch_counts, None, {}),
     (st.org_branch_windowed_counts, st.ORG_BRANCH_WINDOWED_COUNTS_SQL, {}),
+    (st.scenario_deadline_watch, st.SCENARIO_DEADLINE_WATCH_SQL, {}),
 ]
 
 
