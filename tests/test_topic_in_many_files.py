@@ -25,6 +25,7 @@ CASES = [
     (st.org_branch_batch_counts, None, {}),
     (st.org_branch_windowed_counts, st.ORG_BRANCH_WINDOWED_COUNTS_SQL, {}),
     (st.scenario_deadline_watch, st.SCENARIO_DEADLINE_WATCH_SQL, {}),
+    (st.unpaired_scenario_records, st.UNPAIRED_SCENARIO_RECORDS_SQL, {}),
 ]
 
 
