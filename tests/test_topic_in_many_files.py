@@ -26,6 +26,7 @@ CASES = [
     (st.org_branch_windowed_counts, st.ORG_BRANCH_WINDOWED_COUNTS_SQL, {}),
     (st.scenario_deadline_watch, st.SCENARIO_DEADLINE_WATCH_SQL, {}),
     (st.unpaired_scenario_records, st.UNPAIRED_SCENARIO_RECORDS_SQL, {}),
+    (st.word_counts_to_files, st.WORD_WATERMARKED_COUNTS_SQL, {}),
 ]
 
 
