@@ -27,6 +27,7 @@ CASES = [
     (st.scenario_deadline_watch, st.SCENARIO_DEADLINE_WATCH_SQL, {}),
     (st.unpaired_scenario_records, st.UNPAIRED_SCENARIO_RECORDS_SQL, {}),
     (st.word_counts_to_files, st.WORD_WATERMARKED_COUNTS_SQL, {}),
+    (st.word_counts_to_hashes, st.WORD_COUNTS_TO_HASHES_SQL, {}),
 ]
 
 
