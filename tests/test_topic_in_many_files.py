@@ -28,6 +28,7 @@ CASES = [
     (st.unpaired_scenario_records, st.UNPAIRED_SCENARIO_RECORDS_SQL, {}),
     (st.word_counts_to_files, st.WORD_WATERMARKED_COUNTS_SQL, {}),
     (st.word_counts_to_hashes, st.WORD_COUNTS_TO_HASHES_SQL, {}),
+    (st.word_sliding_counts, st.WORD_SLIDING_COUNTS_SQL, {}),
 ]
 
 
