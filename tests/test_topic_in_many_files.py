@@ -29,6 +29,7 @@ CASES = [
     (st.word_counts_to_files, st.WORD_WATERMARKED_COUNTS_SQL, {}),
     (st.word_counts_to_hashes, st.WORD_COUNTS_TO_HASHES_SQL, {}),
     (st.word_sliding_counts, st.WORD_SLIDING_COUNTS_SQL, {}),
+    (st.word_watermarked_counts, st.WORD_WATERMARKED_COUNTS_SQL, {"trigger": "1 second"}),
 ]
 
 
