@@ -193,8 +193,9 @@ def cash_plan_to_table(
 def cash_plan_ingest_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landing job stopped after its first batch and resumed from its checkpoint until drained.
 
-    The topic is read from a folder topic of bounded files, one file per batch,
-    so the first run really stops part-way; a final restart finds nothing new.
+    The first run reads one file of a folder topic per batch, so it really stops part-way.
+    The resumed one takes all that is left together, as a batch has a cost of its own; a final
+    restart finds nothing new.
     """
     import time
 
@@ -203,15 +204,16 @@ def cash_plan_ingest_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     mirror_to_folder_topic(_topic_dump(spark, data_dir, "cash_plan"), topic, PACED_RECORDS_PER_PARTITION)
     checkpoint = f"{folder}/checkpoint"
 
-    def writer():
-        stream = stream_folder_topic(spark, topic, "cash_plan", max_files_per_trigger=1)
+    def writer(max_files: int | None = None):
+        stream = stream_folder_topic(spark, topic, "cash_plan", max_files_per_trigger=max_files)
 
         def write(batch: DataFrame, batch_id: int) -> None:
             ingest.land_batch(batch, landing, quarantine).unpersist()
 
         return stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
 
-    first = writer().trigger(processingTime="1 second").start()
+    # Idle after its first batch: with a short interval the next would begin before it could be stopped.
+    first = writer(max_files=1).trigger(processingTime="1 hour").start()
     deadline = time.monotonic() + 120
     while first.isActive and not first.recentProgress and time.monotonic() < deadline:
         time.sleep(0.2)

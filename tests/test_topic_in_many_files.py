@@ -65,3 +65,16 @@ def test_every_file_is_read(spark, tables, job, sql, options):
     for name in ("envelopes", "trans_files"):
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{tables}/{name}.parquet/*.parquet')")
     assert_same_rows(found, con, sql)
+
+
+def test_a_resumed_job_takes_what_is_left_together(spark, tables, monkeypatch):
+    sizes, land = [], st.ingest.land_batch
+
+    def counted(batch, *names):
+        sizes.append(batch.count())
+        return land(batch, *names)
+
+    monkeypatch.setattr(st.ingest, "land_batch", counted)
+    monkeypatch.setattr(st, "PACED_RECORDS_PER_PARTITION", 1)  # six files of two records
+    assert st.cash_plan_ingest_restart(spark, tables).count() == sum(sizes) == 12
+    assert sizes[0] == 2 and len(sizes) <= 3
