@@ -9,6 +9,7 @@ closed totals, of all for the final ones.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,11 +22,11 @@ from branchflow.session import ensure_database, run_folder, run_table_name, use_
 from branchflow.sinks import keyed
 from branchflow.sinks.tables import create_table, overwrite_partitions
 from branchflow.sources.tables import read_table
-from branchflow.streaming.runner import read_batches, write_batch
 
 TIES = ["branch_id", "currency", "out_amount"]
 VERSION = ["inc_flag", "modified_time", *TIES]
 KEYS = ["business_day", "branch_id", "currency"]
+BUCKETS = 32  # of stored entries; a task holds one bucket of a day's rows and of all that is stored
 TOTALS = ["closed_entries", "closed_total", "final_entries", "final_total"]
 REPORT_COLUMNS = (
     "branch_id string, currency string, closed_entries bigint, closed_total decimal(28,2), "
@@ -53,38 +54,57 @@ FROM e GROUP BY 1, 2, 3
 
 @dataclass(frozen=True)
 class Books:
-    """Where the report and what it grows from are kept: folders of entries and differences, and the report's table."""
+    """Where the report and what it grows from are kept.
+
+    ``table`` is the report and ``entries`` the table of all entry versions that were the latest
+    when they came. ``differences`` and ``runs`` are folders: of each run's differences, and of
+    the list of finished runs. What a run left that isn't listed there counts nowhere.
+    """
 
     entries: str
     differences: str
+    runs: str
     table: str
 
 
 def open_books(spark: SparkSession, folder: str, table: str) -> Books:
-    """The books in a folder; the report's table is created if it is absent."""
+    """The books in a folder; their tables are created if they are absent."""
     create_table(spark, table, REPORT_COLUMNS, f"{folder}/report", partition_by=["business_day"])
-    return Books(f"{folder}/entries", f"{folder}/differences", table)
+    entries = f"{table}_entries"
+    columns = ", ".join(["journal_id bigint", *[f"{c} string" for c in VERSION], "run string"])
+    create_table(spark, entries, columns, f"{folder}/entries", partition_by=["run"], bucket_by=["journal_id"], buckets=BUCKETS)
+    return Books(entries, f"{folder}/differences", f"{folder}/runs", table)
 
 
 def _order() -> list[Column]:
     return [*state_order(precise_time("modified_time")), *[F.col(c) for c in TIES]]
 
 
-def _differences(rows: DataFrame, stored: DataFrame | None) -> DataFrame:
-    """Changes in the totals when the latest versions among ``rows`` replace earlier stored ones.
+def _latest(rows: DataFrame, name: str) -> DataFrame:
+    """The latest version of each entry and what it is ordered by, as ``name`` and ``name_order``."""
+    version, order = F.struct(*VERSION), F.struct(*_order())
+    return rows.groupBy("journal_id").agg(F.max_by(version, order).alias(name), F.max(order).alias(f"{name}_order"))
+
+
+def _changes(rows: DataFrame, stored: DataFrame) -> DataFrame:
+    """Entries whose latest version is among ``rows``, with the stored one that it replaces, if any.
+
+    Stored versions lie in buckets by entry. The new rows are dealt out alike, so only they are
+    shuffled, however much is stored.
+    """
+    new, old = _latest(rows.repartition(BUCKETS, "journal_id"), "_new"), _latest(stored, "_old")
+    later = F.col("_old").isNull() | (F.col("_new_order") > F.col("_old_order"))
+    return new.join(old.hint("merge"), "journal_id", "left").where(later).select("journal_id", "_new", "_old")
+
+
+def _differences(changes: DataFrame) -> DataFrame:
+    """What the changes make to the totals.
 
     A replaced version is taken from its totals and the new one added to its own. Deleted
     versions and those without a readable time count nowhere.
     """
-    version, order = F.struct(*VERSION), F.struct(*_order())
-    new = rows.groupBy("journal_id").agg(F.max_by(version, order).alias("_new"), F.max(order).alias("_new_order"))
-    if stored is None:
-        signed = new.select("_new.*", F.lit(1).alias("_sign"))
-    else:
-        old = stored.select("journal_id", version.alias("_old"), order.alias("_old_order"))
-        changed = new.join(old, "journal_id", "left").where(F.col("_old").isNull() | (F.col("_new_order") > F.col("_old_order")))
-        both = F.array(*[F.struct(F.col(c).alias("row"), F.lit(sign).alias("sign")) for c, sign in (("_new", 1), ("_old", -1))])
-        signed = changed.select(F.explode(both).alias("_v")).select("_v.row.*", F.col("_v.sign").alias("_sign"))
+    both = F.array(*[F.struct(F.col(c).alias("row"), F.lit(sign).alias("sign")) for c, sign in (("_new", 1), ("_old", -1))])
+    signed = changes.select(F.explode(both).alias("_v")).select("_v.row.*", F.col("_v.sign").alias("_sign"))
     counted = signed.where("inc_flag <> 'D'").select(
         F.to_date(precise_time("modified_time")).alias("business_day"), "branch_id", F.upper(F.trim("currency")).alias("currency"),
         F.col("_sign").alias("entries"), (F.coalesce(amount("out_amount"), F.lit(0)) * F.col("_sign")).alias("total"),
@@ -106,17 +126,20 @@ def _totals(differences: DataFrame) -> DataFrame:
 def take_in_day(rows: DataFrame, day: str, books: Books) -> None:
     """Take in the journal rows that landed on ``day`` and bring the business days that they change up to date.
 
-    Days come in ascending order. The differences count only once the entries that they belong
-    to are stored, so a run that failed anywhere can be repeated; repeating a finished one
-    changes no total.
+    Days come in ascending order. A run's entries and differences count only once it is listed
+    as finished, so one that failed anywhere can be repeated; repeating a finished one changes
+    no total.
     """
-    spark = rows.sparkSession
-    rows = rows.select("journal_id", *VERSION)
-    run = keyed.version(spark, books.entries) + 1
-    stored = keyed.current(spark, books.entries) if run > 1 else None
-    write_batch(_differences(rows, stored).withColumn("landing_day", F.lit(day)), books.differences, run)
-    keyed.upsert(rows, books.entries, ["journal_id"], _order(), batch_id=run, buckets=1)  # a day has entries for all buckets anyway
-    noted = read_batches(spark, books.differences)
+    spark, run = rows.sparkSession, uuid.uuid4().hex
+    finished = [r[0] for r in keyed.current(spark, books.runs).select("run").collect()] if keyed.version(spark, books.runs) else []
+    stored = spark.table(books.entries).where(F.col("run").isin(finished))
+    changes = _changes(rows.select("journal_id", *VERSION), stored).persist()
+    changes.select("journal_id", "_new.*", F.lit(run)).write.insertInto(books.entries)
+    _differences(changes).withColumn("landing_day", F.lit(day)).write.parquet(f"{books.differences}/{run}")
+    changes.unpersist()
+    listed = spark.createDataFrame([(run, day)], "run string, day string")
+    keyed.upsert(listed, books.runs, ["run"], [F.col("day")], batch_id=len(finished), buckets=1)
+    noted = spark.read.parquet(*[f"{books.differences}/{r}" for r in [*finished, run]])
     changed_days = noted.where(F.col("landing_day") == day).select("business_day").distinct()
     overwrite_partitions(_totals(noted.join(changed_days, "business_day", "left_semi")), books.table)
 

@@ -22,12 +22,15 @@ def create_table(
     columns: str,
     location: str,
     partition_by: Sequence[str] = (),
+    bucket_by: Sequence[str] = (),
+    buckets: int = 8,
 ) -> None:
     """Create an empty Parquet table (``columns`` is a DDL column list) if it is absent."""
     partitioned = f" PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
+    bucketed = f" CLUSTERED BY ({', '.join(bucket_by)}) INTO {buckets} BUCKETS" if bucket_by else ""
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {_quote(name)} ({columns}) USING parquet"
-        f"{partitioned} LOCATION '{location}'"
+        f"{partitioned}{bucketed} LOCATION '{location}'"
     )
 
 

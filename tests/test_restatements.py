@@ -76,3 +76,14 @@ def test_profiles_of_made_up_customers(spark, tmp_path):
     assert found == {
         "7": (2, "a", "new", "2024-03-01 09:00:00", 0, None), "8": (0, None, None, None, 0, None), "9": (1, "z", None, None, 0, None),
     }
+
+
+def test_stored_entries_are_not_shuffled(spark, tmp_path):
+    ensure_database(spark)
+    books = rs.open_books(spark, str(tmp_path), run_table_name("restated_test"))
+    rows = spark.createDataFrame([(i, "I", "a", "CNY", "1", "2024-03-01 09:00:00") for i in range(9)], COLUMNS)
+    rs.take_in_day(rows, "20240301", books)
+    plan = rs._changes(rows, spark.table(books.entries))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1  # of the new rows
+    rs.take_in_day(rows, "20240301", books)
+    assert spark.table(books.entries).count() == 9
