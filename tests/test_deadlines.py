@@ -51,3 +51,22 @@ def test_reports_come_once_and_are_corrected(spark):
     assert arrive(("alone", 1, True), ("alone", 30, False)) == [("alone", "in_time")]
     last = {r.key: r.outcome for r in last_reports(spark.read.parquet(f"{folder}/out")).collect()}
     assert last == {"pair": "in_time", "alone": "in_time", "trans": "no_first", "clock": "waiting"}
+
+
+def test_keys_of_one_cell_have_deadlines_of_their_own(spark):
+    """All of these made-up instances share one state and one timer."""
+    folder, schema = run_folder(spark, "deadline-cell"), "key string, at timestamp, face boolean"
+    last = {}
+    for rows in [("a", 0, True), ("b", 300, False), ("c", 10, True), ("c", 20, False)], [("clock", 650, True)], [("clock", 950, True)], [("a", 5, False)]:
+        spark.createDataFrame([(k, START + timedelta(seconds=s), face) for k, s, face in rows], schema).coalesce(1).write.mode("append").parquet(f"{folder}/in")
+        reports = complete_in_time(spark.readStream.schema(schema).parquet(f"{folder}/in"), "key", "at", F.col("face"), 600, cells=1)
+        run(reports.writeStream.format("parquet").option("path", f"{folder}/out").option("checkpointLocation", f"{folder}/cp"))
+        found = {r.key: r.outcome for r in last_reports(spark.read.parquet(f"{folder}/out")).collect()}
+        last[rows[0][:2]] = "".join(f"{key}:{outcome} " for key, outcome in sorted(found.items()) if key != "clock")
+    assert last == {
+        ("a", 0): "a:waiting b:waiting c:in_time ",
+        ("clock", 650): "a:no_second b:waiting c:in_time ",
+        ("clock", 950): "a:no_second b:no_first c:in_time ",
+        ("a", 5): "a:in_time b:no_first c:in_time ",
+    }
+    assert spark.read.parquet(f"{folder}/out").where("key != 'clock'").count() == 6  # three first reports, two deadlines, one correction
