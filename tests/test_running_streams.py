@@ -111,6 +111,17 @@ def test_late_batch_reads_only_its_own_blocks(spark, tmp_path, monkeypatch):
     assert spark.table(landing).count() == 50
 
 
+def test_a_small_batch_lands_in_one_file(spark, tmp_path):
+    ensure_database(spark)
+    landing, quarantine = run_table_name("small"), run_table_name("small_short")
+    ingest.create_landing_tables(spark, landing, quarantine, str(tmp_path))
+    rows = [message("cash_plan", 0, o, o, None, f"{o},m,d, CNY, 1, 2, t, 3, 4") for o in range(50)]
+    ingest.land_batch(spark.createDataFrame(rows, ENVELOPE_SCHEMA), landing, quarantine).unpersist()
+    spark.catalog.refreshTable(landing)
+    assert spark.table(landing).count() == 50
+    assert len(spark.table(landing).inputFiles()) == 1
+
+
 def test_paced_topic_drains_partitions_side_by_side(spark, tmp_path):
     rows = [message("cash_plan", p, o, 0, None, "x") for p in (0, 1, 2) for o in range(25 if p else 7)]
     mirror_to_folder_topic(spark.createDataFrame(rows, ENVELOPE_SCHEMA).repartition(4), str(tmp_path / "topic"), 10)
